@@ -74,9 +74,11 @@ def json_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def number_or_decimal_text(v: Column) -> Column:
-    """Double of a JSON number or of a string holding a decimal number; null otherwise."""
-    kind = variant_type(v)
+def number_or_decimal_text(v: Column, kind: Column | None = None) -> Column:
+    """Double of a JSON number or of a string holding a decimal number; null otherwise.
+
+    ``kind`` is the value's type name when it is already at hand."""
+    kind = variant_type(v) if kind is None else kind
     text = F.try_variant_get(v, "$", "string")
     return F.when(kind.rlike(NUMBER_TYPE), F.try_variant_get(v, "$", "double")).when(
         (kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")

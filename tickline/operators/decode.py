@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickline.functions.json import decimal_text_value, looks_like_object_text, undecodable_object
+from tickline.operators.evaluate import with_columns_once
 from tickline.schemas import ARCHIVE_TICK, LEGACY_NUMERIC, LEGACY_STRING, LEGACY_TICK
 
 
@@ -37,7 +38,7 @@ def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=()
     Only the fields of ``schema`` are converted, so a narrow schema makes the
     decoding cheaper.
     """
-    decoded = messages.select(*keep, decode_struct(F.col("value"), schema).alias("_tick"))
+    decoded = with_columns_once(messages.select(*keep, "value"), {"_tick": decode_struct(F.col("value"), schema)})
     return decoded.select(*keep, *[F.col("_tick")[f.name].alias(f.name) for f in schema.fields])
 
 
@@ -73,8 +74,8 @@ def corrupt_reason(value: Column) -> Column:
 
 def corrupt_messages(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
     """Messages that cannot be decoded at all, with a reason."""
-    tagged = messages.select(*keep, corrupt_reason(F.col("value")).alias("reason"))
-    return tagged.where(F.col("reason").isNotNull())
+    tagged = with_columns_once(messages.select(*keep, "value"), {"reason": corrupt_reason(F.col("value"))})
+    return tagged.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
 def encode_messages(rows: DataFrame, topic: Column, columns=None, key_columns=()) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.json import (
-    as_array,
     as_object,
     has_keys,
     json_integer,
@@ -26,6 +25,7 @@ from tickline.functions.json import (
     number_or_decimal_text,
     parse_single_json,
 )
+from tickline.operators.evaluate import pin, with_columns_once
 from tickline.operators.stats import report_measures
 from tickline.schemas import ASSET_KEYS, MARKET_VIEW_KEYS, SUPPLY_VIEW_KEYS
 
@@ -35,10 +35,12 @@ QUOTE_KEYS = ("name", "symbol", "priceUsd")
 
 def parse_lists(responses: DataFrame) -> DataFrame:
     """Add the envelope's ``_assets`` array, integer ``_ts`` and first element ``_first``."""
-    envelope = parse_single_json(F.col("body"))
-    parsed = responses.withColumn("_envelope", envelope)
-    parsed = parsed.withColumn("_assets", F.try_variant_get(F.col("_envelope"), "$.data", "array<variant>"))
-    parsed = parsed.withColumn("_ts", json_integer(F.try_variant_get(F.col("_envelope"), "$.timestamp", "variant")))
+    parsed = responses.withColumn("_envelope", parse_single_json(F.col("body")))
+    envelope = F.col("_envelope")
+    parsed = parsed.withColumns({
+        "_assets": F.try_variant_get(envelope, "$.data", "array<variant>"),
+        "_ts": json_integer(F.try_variant_get(envelope, "$.timestamp", "variant")),
+    })
     parsed = parsed.withColumn("_first", as_object(F.get(F.col("_assets"), 0)))
     return parsed.drop("_envelope")
 
@@ -57,9 +59,8 @@ def list_rejection_reason(status: Column, assets: Column, first: Column) -> Colu
 def classify_lists(responses: DataFrame) -> DataFrame:
     """Every list response with ``_assets``, ``_ts``, ``_first`` and ``_reason``."""
     parsed = parse_lists(responses)
-    return parsed.withColumn(
-        "_reason", list_rejection_reason(F.col("status"), F.col("_assets"), F.col("_first"))
-    )
+    reason = list_rejection_reason(F.col("status"), F.col("_assets"), F.col("_first"))
+    return pin(parsed.withColumn("_reason", reason), ["_assets", "_ts", "_first", "_reason"])
 
 
 def rejected_lists(classified: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ def _elements(classified: DataFrame, need_ts: bool) -> DataFrame:
     if need_ts:
         cond = cond & F.col("_ts").isNotNull()
     rows = classified.where(cond).select("request_id", "_ts", F.posexplode("_assets").alias("position", "_e"))
-    return rows.withColumn("_asset", as_object(F.col("_e"))).where(F.col("_asset").isNotNull())
+    rows = with_columns_once(rows, {"_asset": as_object(F.col("_e"))})
+    return rows.where(F.col("_asset").isNotNull())
 
 
 def all_asset_quotes(classified: DataFrame) -> DataFrame:

@@ -30,13 +30,12 @@ from pyspark.sql import functions as F
 
 from tickline.functions.json import (
     integer_value,
-    is_number_or_decimal_text,
-    is_present,
     json_text,
     number_or_decimal_text,
     parse_single_json,
 )
 from tickline.functions.time import utc_day_of_timestamp
+from tickline.operators.evaluate import pin
 from tickline.schemas import NUMERIC_FIELDS
 
 REASONS = ("request_failed", "http_status", "bad_envelope", "missing_field", "bad_number")
@@ -46,42 +45,55 @@ _TS = "_ts"
 _REASON = "_reason"
 
 
-def _numeric_list() -> str:
-    return ", ".join(f"'{n}'" for n in NUMERIC_FIELDS)
+def _num(name: str) -> str:
+    return f"_num_{name}"
 
 
 def parse_envelopes(responses: DataFrame) -> DataFrame:
-    """Add the envelope's ``data`` object (``map<string, variant>``) and integer timestamp."""
-    envelope = parse_single_json(F.col("body"))
-    parsed = responses.withColumn("_envelope", envelope)
-    parsed = parsed.withColumn(_DATA, F.try_variant_get(F.col("_envelope"), "$.data", "map<string,variant>"))
-    parsed = parsed.withColumn(_TS, integer_value(F.try_variant_get(F.col("_envelope"), "$.timestamp", "variant")))
-    return parsed.drop("_envelope")
-
-
-def _bad_number(data: Column) -> Column:
+    """Add the envelope's ``data`` object (``map<string, variant>``), its integer
+    timestamp, each numeric field as a double (``_num_<field>``) and
+    ``_bad_number``, true when a present, non-null numeric field is neither a
+    JSON number nor the text of a decimal number.
+
+    Each step is its own projection over the previous one's columns, so every
+    lookup and type test runs once per field and row.
+    """
+    parsed = responses.withColumn("_envelope", parse_single_json(F.col("body")))
+    envelope = F.col("_envelope")
+    parsed = parsed.withColumns({
+        _DATA: F.try_variant_get(envelope, "$.data", "map<string,variant>"),
+        _TS: integer_value(F.try_variant_get(envelope, "$.timestamp", "variant")),
+    }).drop("_envelope")
+    parsed = parsed.withColumns({f"_v_{n}": F.col(_DATA)[n] for n in NUMERIC_FIELDS})
+    parsed = parsed.withColumns({f"_kind_{n}": F.schema_of_variant(F.col(f"_v_{n}")) for n in NUMERIC_FIELDS})
+    parsed = parsed.withColumns({_num(n): number_or_decimal_text(F.col(f"_v_{n}"), F.col(f"_kind_{n}"))
+                                 for n in NUMERIC_FIELDS})
     bad = F.lit(False)
-    for name in NUMERIC_FIELDS:
-        v = data[name]
-        bad = bad | (is_present(v) & ~is_number_or_decimal_text(v))
-    return bad
+    for n in NUMERIC_FIELDS:
+        kind = F.col(f"_kind_{n}")
+        bad = bad | (kind.isNotNull() & (kind != "VOID") & F.col(_num(n)).isNull())
+    parsed = parsed.withColumn("_bad_number", bad)
+    return parsed.drop(*[f"_v_{n}" for n in NUMERIC_FIELDS], *[f"_kind_{n}" for n in NUMERIC_FIELDS])
 
 
-def rejection_reason(status: Column, data: Column, ts: Column) -> Column:
+def rejection_reason(status: Column, data: Column, ts: Column, bad_number: Column) -> Column:
     """The first reason that refuses a parsed response, or null when it is accepted."""
     return (
         F.when(status.isNull(), F.lit("request_failed"))
         .when(status != 200, F.lit("http_status"))
         .when(data.isNull() | ts.isNull(), F.lit("bad_envelope"))
         .when(~F.map_contains_key(data, F.lit("rank")), F.lit("missing_field"))
-        .when(_bad_number(data), F.lit("bad_number"))
+        .when(bad_number, F.lit("bad_number"))
     )
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every response with its parsed ``_data``, ``_ts`` and ``_reason`` (null when accepted)."""
+    """Every response with its parsed ``_data``, ``_ts``, ``_num_<field>`` and
+    ``_reason`` (null when accepted)."""
     parsed = parse_envelopes(responses)
-    return parsed.withColumn(_REASON, rejection_reason(F.col("status"), F.col(_DATA), F.col(_TS)))
+    reason = rejection_reason(F.col("status"), F.col(_DATA), F.col(_TS), F.col("_bad_number"))
+    tagged = parsed.withColumn(_REASON, reason).drop("_bad_number")
+    return pin(tagged, [_DATA, _TS, *[_num(n) for n in NUMERIC_FIELDS], _REASON])
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -94,32 +106,27 @@ def rejected_responses(classified: DataFrame) -> DataFrame:
     return classified.where(F.col(_REASON).isNotNull()).select("request_id", "asset", F.col(_REASON).alias("reason"))
 
 
-def tick_message_value(data: str, ts: Column) -> Column:
-    """UTF-8 JSON of the normalised tick built from the ``map<string, variant>``
-    column named ``data``: all its keys, ``rank`` renamed ``asset_rank``,
-    numbers parsed, and the envelope timestamp ``ts``."""
-    numeric = _numeric_list()
-    parsed_number = (
-        "CASE WHEN schema_of_variant(v) = 'STRING' "
-        "THEN try_cast(try_variant_get(v, '$', 'string') AS DOUBLE) "
-        "ELSE try_variant_get(v, '$', 'double') END"
+def tick_message_value(data: Column, ts: Column, numbers: dict) -> Column:
+    """UTF-8 JSON of the normalised tick: all keys of ``data``, ``rank``
+    renamed ``asset_rank``, the numeric fields as the doubles in ``numbers``
+    (absent keys stay absent, JSON nulls stay null) and the envelope
+    timestamp ``ts``."""
+    replaced = ("rank", "asset_rank", "timestamp") + NUMERIC_FIELDS
+    kept = F.map_filter(data, lambda k, v: ~k.isin(*replaced))
+    typed = F.map_filter(
+        F.create_map(*[x for n in NUMERIC_FIELDS for x in (F.lit(n), numbers[n].cast("variant"))]),
+        lambda k, v: F.map_contains_key(data, k),
     )
-    retyped = F.expr(
-        "transform_values("
-        "  transform_keys("
-        f"    map_filter({data}, (k, v) -> k <> 'timestamp' AND k <> 'asset_rank'),"
-        "    (k, v) -> CASE WHEN k = 'rank' THEN 'asset_rank' ELSE k END),"
-        f"  (k, v) -> CASE WHEN k IN ({numeric}) AND v IS NOT NULL AND NOT is_variant_null(v) "
-        f"             THEN CAST({parsed_number} AS VARIANT) ELSE v END)"
-    )
-    stamped = F.map_concat(retyped, F.create_map(F.lit("timestamp"), ts.cast("variant")))
-    return F.encode(F.to_json(stamped), "UTF-8")
+    fixed = F.create_map(F.lit("asset_rank"), data["rank"], F.lit("timestamp"), ts.cast("variant"))
+    return F.encode(F.to_json(F.map_concat(kept, typed, fixed)), "UTF-8")
 
 
 def tick_messages(classified: DataFrame) -> DataFrame:
     """``request_id, topic, value`` for every accepted response."""
     return accepted(classified).select(
-        "request_id", F.col("asset").alias("topic"), tick_message_value(_DATA, F.col(_TS)).alias("value")
+        "request_id",
+        F.col("asset").alias("topic"),
+        tick_message_value(F.col(_DATA), F.col(_TS), {n: F.col(_num(n)) for n in NUMERIC_FIELDS}).alias("value"),
     )
 
 
@@ -136,7 +143,7 @@ def response_ticks(classified: DataFrame) -> DataFrame:
         json_text(d["symbol"]).alias("symbol"),
         json_text(d["name"]).alias("name"),
     ]
-    cols += [number_or_decimal_text(d[n]).alias(n) for n in NUMERIC_FIELDS]
+    cols += [F.col(_num(n)).alias(n) for n in NUMERIC_FIELDS]
     cols.append(json_text(d["explorer"]).alias("explorer"))
     return accepted(classified).select(*cols)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.json import NUMBER_TYPE, parse_single_json
+from tickline.operators.evaluate import with_columns_once
 
 # The fixed payload that stands in for a missing or empty spot price.
 ERROR_PAYLOAD = '{"error": "Failed to fetch Bitcoin price."}'
@@ -52,6 +53,6 @@ def spot_json_lines(responses: DataFrame) -> DataFrame:
     ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
     lines = ok.select("request_id", F.posexplode(F.split(F.col("body"), LINE_BREAK, -1)).alias("line_no", "line"))
     lines = lines.where(F.length("line") > 0)
-    parsed = lines.select("request_id", F.col("line_no").cast("int").alias("line_no"),
-                          parse_single_json(F.col("line")).alias("_v"))
+    numbered = lines.select("request_id", F.col("line_no").cast("int").alias("line_no"), "line")
+    parsed = with_columns_once(numbered, {"_v": parse_single_json(F.col("line"))})
     return parsed.where(F.col("_v").isNotNull()).select("request_id", "line_no", F.to_json("_v").alias("json"))
