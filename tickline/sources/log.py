@@ -88,9 +88,20 @@ def read_published(spark: SparkSession, folder: str, topics: Iterable[str] | Non
     return df
 
 
+def log_layout(messages: DataFrame) -> DataFrame:
+    """Messages ordered by topic within each task, without a shuffle.
+
+    Each written file then holds its topics in runs, so the Parquet row-group
+    statistics let a reader that names topics skip the others. Partitioning
+    the folder by topic instead would write one small file per topic per
+    task, and a repartition by topic would put a hot topic in one task.
+    """
+    return messages.sortWithinPartitions("topic")
+
+
 def topic_sink(messages: DataFrame, folder: str, mode: str = "append") -> None:
-    """Publish ``(topic, value, ...)`` rows to a Parquet log partitioned by topic."""
-    messages.write.mode(mode).partitionBy("topic").parquet(folder)
+    """Publish ``(topic, value, ...)`` rows to a Parquet log folder."""
+    log_layout(messages).write.mode(mode).parquet(folder)
 
 
 def kafka_sink(messages: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:

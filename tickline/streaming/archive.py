@@ -59,11 +59,12 @@ def _position_ranges_filter(ranges) -> Column:
 def merge_positions(batch: DataFrame, table: str) -> None:
     """Insert the rows of ``batch`` whose log position ``table`` does not hold yet.
 
-    The table is partitioned by topic. The batch's offset range per
-    topic-partition (one row per topic-partition, bounded by the
-    subscription, not by the data) becomes a literal filter, so the read of
-    stored positions prunes topic folders and Parquet row groups before the
-    anti-join.
+    Each write keeps its rows in log-position order within a task, so the
+    Parquet row-group statistics of topic and offset are tight. The batch's
+    offset range per topic-partition (one row per topic-partition, bounded
+    by the subscription, not by the data) becomes a literal filter, so the
+    read of stored positions skips row groups outside those ranges before
+    the anti-join.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(POSITION))
@@ -77,7 +78,7 @@ def merge_positions(batch: DataFrame, table: str) -> None:
             return
         stored = spark.read.parquet(table).where(_position_ranges_filter(ranges)).select(*POSITION)
         fresh = fresh.join(stored, list(POSITION), "left_anti")
-    fresh.write.mode("append").partitionBy("topic").parquet(table)
+    fresh.sortWithinPartitions(*POSITION).write.mode("append").parquet(table)
 
 
 def position_rows(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators import lists
 from tickline.operators import responses as resp
 from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES
+from tickline.sources.log import log_layout
 from tickline.session import run_dir
 from tickline.sources.sinks import snapshot_sink, start, table_exists
 from tickline.sources.tables import stream_table
@@ -28,7 +29,7 @@ def _publish_batches(log: str, quarantine: str, classify: Callable, messages: Ca
     def publish(batch: DataFrame, batch_id: int) -> None:
         tagged = classify(batch).persist()
         try:
-            messages(tagged).write.mode("overwrite").partitionBy("topic").parquet(f"{log}/batch_id={batch_id}")
+            log_layout(messages(tagged)).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
             rejected(tagged).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             tagged.unpersist()
