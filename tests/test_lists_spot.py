@@ -89,3 +89,16 @@ def test_spot_json_lines(spark, folder):
     got = {(r.request_id, r.line_no, pp.canonical(json.loads(r.json)))
            for r in spot.spot_json_lines(spark, folder).collect()}
     assert got == want
+
+
+def test_spot_quotes(spark, folder):
+    raw = _raw(spark, folder, "spot_responses")
+    want = set()
+    for r in raw:
+        for i, v in pp.spot_lines(r.status, r.body):
+            if isinstance(v, dict) and isinstance(v.get("data"), dict):
+                d = v["data"]
+                want.add((r.request_id, i, pp.text_value(d.get("base")), pp.text_value(d.get("currency")),
+                          pp.number_value(d.get("amount"))))
+    got = {(r.request_id, r.line_no, r.base, r.currency, r.amount) for r in spot.spot_quotes(spark, folder).collect()}
+    assert got == want

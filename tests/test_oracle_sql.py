@@ -20,6 +20,7 @@ CASES = [
     (history.dedup_archive, history.DEDUP_ARCHIVE_SQL),
     (history.archive_quality_report, history.ARCHIVE_QUALITY_REPORT_SQL),
     (history.tick_gaps, history.TICK_GAPS_SQL),
+    (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
     (feed.feed_topic_volume, feed.FEED_TOPIC_VOLUME_SQL),
     (feed.feed_offset_ranges, feed.FEED_OFFSET_RANGES_SQL),
     (feed.feed_repeated_messages, feed.FEED_REPEATED_MESSAGES_SQL),

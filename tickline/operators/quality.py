@@ -103,3 +103,25 @@ def price_quantiles_by_day(ticks: DataFrame, accuracy: int = 10_000) -> DataFram
         F.count(F.lit(1)).alias("prices"), q.alias("_q")
     )
     return out.select("id", "day", "prices", F.col("_q")[0].alias("p50_price"), F.col("_q")[1].alias("p95_price"))
+
+
+def daily_change(ticks: DataFrame) -> DataFrame:
+    """Per asset and UTC day: the first and last recorded price by tick time,
+    their change in percent, and the number of priced ticks.
+
+    Rows with a null id or time, or a null or NaN price, are ignored. The
+    first and last prices come from ``min`` and ``max`` of (time, price)
+    pairs, which combine partially before the shuffle like any aggregate.
+    """
+    price = F.col("priceUsd")
+    known = ticks.where(
+        F.col("id").isNotNull() & F.col("timestamp").isNotNull() & price.isNotNull() & ~F.isnan(price)
+    )
+    pair = F.struct(F.col("timestamp"), price)
+    out = known.groupBy("id", utc_day_of_ms(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"), F.min(pair).alias("_first"), F.max(pair).alias("_last")
+    )
+    first, last = F.col("_first.priceUsd"), F.col("_last.priceUsd")
+    change = F.when(first != 0, (last - first) / first * 100)
+    return out.select("id", "day", "ticks", first.alias("first_price"), last.alias("last_price"),
+                      change.alias("change_percent"))

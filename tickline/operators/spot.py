@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json import NUMBER_TYPE, parse_single_json
+from tickline.functions.json import NUMBER_TYPE, json_text, number_or_decimal_text, parse_single_json
 from tickline.operators.evaluate import with_columns_once
 
 # The fixed payload that stands in for a missing or empty spot price.
@@ -56,3 +56,26 @@ def spot_json_lines(responses: DataFrame) -> DataFrame:
     numbered = lines.select("request_id", F.col("line_no").cast("int").alias("line_no"), "line")
     parsed = with_columns_once(numbered, {"_v": parse_single_json(F.col("line"))})
     return parsed.where(F.col("_v").isNotNull()).select("request_id", "line_no", F.to_json("_v").alias("json"))
+
+
+def spot_quotes(responses: DataFrame) -> DataFrame:
+    """Typed spot prices: one row per parsed line whose value is an object
+    with a ``data`` object, giving ``base``, ``currency`` and ``amount``
+    (the double of a decimal-number text or JSON number), with the capture time.
+
+    A body of one JSON object is its own single line, so single bodies and
+    JSON-lines bodies are read the same way.
+    """
+    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
+    lines = ok.select("request_id", "fetched_at",
+                      F.posexplode(F.split(F.col("body"), LINE_BREAK, -1)).alias("line_no", "line"))
+    lines = lines.where(F.length("line") > 0).withColumn("line_no", F.col("line_no").cast("int"))
+    parsed = with_columns_once(lines, {"_d": F.try_variant_get(parse_single_json(F.col("line")), "$.data",
+                                                               "map<string,variant>")})
+    d = F.col("_d")
+    return parsed.where(d.isNotNull()).select(
+        "request_id", "line_no", "fetched_at",
+        json_text(d["base"]).alias("base"),
+        json_text(d["currency"]).alias("currency"),
+        number_or_decimal_text(d["amount"]).alias("amount"),
+    )

@@ -89,6 +89,11 @@ def approx_price_quantiles_by_day(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_quantiles_by_day(history(spark, root))
 
 
+def asset_daily_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and UTC day, first and last recorded price and their change in percent."""
+    return quality.daily_change(history(spark, root))
+
+
 def dedup_archive(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct history row once, with the number of copies the table holds."""
     return quality.copies(history(spark, root))
@@ -173,6 +178,17 @@ SELECT as_of, id, {_MEASURES} FROM runs GROUP BY as_of, id
 _ALL = ("timestamp, id, asset_rank, symbol, name, supply, maxSupply, marketCapUsd, volumeUsd24Hr, priceUsd, "
         "changePercent24Hr, vwap24Hr, explorer")
 
+# First and last priced tick per asset and UTC day, and the change between them.
+ASSET_DAILY_CHANGE_SQL = """
+WITH t AS (SELECT id, CAST(floor(timestamp / 86400000.0) AS INTEGER) AS d, timestamp, priceUsd FROM tick_archive
+           WHERE id IS NOT NULL AND timestamp IS NOT NULL AND priceUsd IS NOT NULL AND NOT isnan(priceUsd)),
+g AS (SELECT id, d, count(*) AS ticks, min({'t': timestamp, 'p': priceUsd}) AS f, max({'t': timestamp, 'p': priceUsd}) AS l
+      FROM t GROUP BY id, d)
+SELECT id, DATE '1970-01-01' + d AS day, ticks, f.p AS first_price, l.p AS last_price,
+       CASE WHEN f.p <> 0 THEN (l.p - f.p) / f.p * 100 END AS change_percent
+FROM g
+"""
+
 # Each distinct row with its number of copies.
 DEDUP_ARCHIVE_SQL = f"SELECT {_ALL}, count(*) AS copies FROM tick_archive GROUP BY {_ALL}"
 

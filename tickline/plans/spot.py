@@ -19,3 +19,8 @@ def spot_payloads(spark: SparkSession, root: str) -> DataFrame:
 def spot_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every parseable line of every successful spot-price body."""
     return spot.spot_json_lines(read_table(spark, root, SPOT, SPOT_RESPONSES))
+
+
+def spot_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Typed base, currency and amount of every parsed spot-price object."""
+    return spot.spot_quotes(read_table(spark, root, SPOT, SPOT_RESPONSES))
