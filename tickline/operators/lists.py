@@ -41,7 +41,7 @@ def parse_lists(responses: DataFrame) -> DataFrame:
         "_assets": F.try_variant_get(envelope, "$.data", "array<variant>"),
         "_ts": json_integer(F.try_variant_get(envelope, "$.timestamp", "variant")),
     })
-    parsed = parsed.withColumn("_first", as_object(F.get(F.col("_assets"), 0)))
+    parsed = parsed.withColumn("_first", first_asset(F.col("_assets")))
     return parsed.drop("_envelope")
 
 
@@ -68,10 +68,26 @@ def rejected_lists(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("_reason").isNotNull()).select("request_id", F.col("_reason").alias("reason"))
 
 
-def _view(obj: str, keys) -> Column:
+def view(obj: Column, keys) -> Column:
     """The entries of the ``map<string, variant>`` column ``obj`` under ``keys``."""
-    quoted = ", ".join(f"'{k}'" for k in keys)
-    return F.expr(f"map_filter({obj}, (k, v) -> k IN ({quoted}))")
+    keys = list(keys)
+    return F.map_filter(obj, lambda k, v: k.isin(*keys))
+
+
+def supply_view(asset: Column) -> Column:
+    """``id, rank, symbol, name, supply, maxSupply, marketCapUsd`` of a raw asset, values unconverted."""
+    return view(asset, SUPPLY_VIEW_KEYS)
+
+
+def market_view(asset: Column) -> Column:
+    """``id, name, volumeUsd24Hr, priceUsd, changePercent24Hr, vwap24Hr`` of a raw asset, values unconverted."""
+    return view(asset, MARKET_VIEW_KEYS)
+
+
+def first_asset(assets: Column) -> Column:
+    """Element 0 of a list's ``data`` array, by position, as ``map<string, variant>``;
+    null for an empty array or a first element that is not an object."""
+    return as_object(F.get(assets, 0))
 
 
 def split_feed(classified: DataFrame) -> DataFrame:
@@ -83,8 +99,8 @@ def split_feed(classified: DataFrame) -> DataFrame:
     ok = classified.where(F.col("_reason").isNull())
     views = F.array(
         F.struct(F.lit("topic1").alias("topic"), F.to_json(F.col("_first")).alias("json")),
-        F.struct(F.lit("topic2").alias("topic"), F.to_json(_view("_first", SUPPLY_VIEW_KEYS)).alias("json")),
-        F.struct(F.lit("topic3").alias("topic"), F.to_json(_view("_first", MARKET_VIEW_KEYS)).alias("json")),
+        F.struct(F.lit("topic2").alias("topic"), F.to_json(supply_view(F.col("_first"))).alias("json")),
+        F.struct(F.lit("topic3").alias("topic"), F.to_json(market_view(F.col("_first"))).alias("json")),
     )
     fanned = ok.select("request_id", F.inline(views))
     return fanned.select("request_id", "topic", F.encode(F.col("json"), "UTF-8").alias("value"))

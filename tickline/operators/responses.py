@@ -96,6 +96,16 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return pin(tagged, [_DATA, _TS, *[_num(n) for n in NUMERIC_FIELDS], _REASON])
 
 
+def successful_responses(responses: DataFrame) -> DataFrame:
+    """Responses whose status is exactly 200."""
+    return responses.where(F.col("status") == 200)
+
+
+def route_by_asset(df: DataFrame) -> DataFrame:
+    """Route each row to the topic named by the requested asset, verbatim."""
+    return df.withColumn("topic", F.col("asset"))
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """Responses that ingestion accepts."""
     return classified.where(F.col(_REASON).isNull())

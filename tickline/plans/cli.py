@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from tickline.operators import decode, stats
+from tickline.operators import decode, quality, stats
 from tickline.plans.lists import run_split_feed
 from tickline.plans.responses import run_ingest
 from tickline.schemas import ARCHIVE_TICK, ASSET_RESPONSES, FEED_LOG, LIST_RESPONSES
@@ -79,7 +79,7 @@ def cmd_live_stats(args):
 
 def cmd_archive(args):
     spark = _session("archive")
-    messages = _messages(spark, args)
+    messages = _messages(spark, args, topics=args.topics.split(",") if args.topics else None)
     if args.legacy:
         q = archive.start_legacy_archive(_messages(spark, args, topics=["topic1"]), args.table, args.checkpoint,
                                          not args.literal, _trigger(args))
@@ -108,6 +108,12 @@ def cmd_trailing_report(args):
         report.write.mode("overwrite").parquet(args.target)
 
 
+def cmd_dedup_archive(args):
+    spark = _session("dedup-archive")
+    ticks = spark.read.schema(ARCHIVE_TICK).parquet(args.source)
+    quality.copies(ticks).write.mode("errorifexists").parquet(args.target)
+
+
 def cmd_corrupt_messages(args):
     spark = _session("corrupt-messages")
     log = spark.read.schema(FEED_LOG).parquet(args.log).where(tick_topics())
@@ -145,6 +151,7 @@ def main(argv=None) -> None:
     p.add_argument("--log")
     p.add_argument("--bootstrap")
     p.add_argument("--table", required=True)
+    p.add_argument("--topics", help="comma-separated topics; default every tick topic")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-properties", help="JSON object of JDBC options such as user")
     p.add_argument("--by-position", action="store_true", help="merge on (topic, partition, offset)")
@@ -163,6 +170,11 @@ def main(argv=None) -> None:
     p.add_argument("--jdbc-properties")
     p.set_defaults(fn=cmd_trailing_report)
 
+    p = sub.add_parser("dedup-archive")
+    p.add_argument("--source", required=True, help="the history table; it is only read")
+    p.add_argument("--target", required=True, help="new table of distinct rows with their copies")
+    p.set_defaults(fn=cmd_dedup_archive)
+
     p = sub.add_parser("corrupt-messages")
     p.add_argument("--log", required=True)
     p.add_argument("--target", required=True)

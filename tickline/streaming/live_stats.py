@@ -53,10 +53,18 @@ def live_ticks(messages: DataFrame) -> DataFrame:
     return ticks.where(F.col("timestamp").isNotNull())
 
 
-def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark=WATERMARK) -> DataFrame:
+def watermark(stream: DataFrame, delay=WATERMARK, column: str = "event_time") -> DataFrame:
+    """Declare how late a tick may arrive, by event time, before it is dropped.
+
+    Only update and append output act on it; complete output keeps every window.
+    """
+    return stream.withWatermark(column, delay)
+
+
+def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark_delay=WATERMARK) -> DataFrame:
     """Window measures per topic and window, with event time in epoch milliseconds."""
     timed = live_ticks(messages).withColumn("event_time", F.timestamp_millis("timestamp"))
-    grouped = timed.withWatermark("event_time", watermark).groupBy("topic", F.window("event_time", duration))
+    grouped = watermark(timed, watermark_delay).groupBy("topic", F.window("event_time", duration))
     stats = grouped.agg(*window_measures())
     return stats.select(
         "topic",
@@ -66,7 +74,8 @@ def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark=WATERMAR
     )
 
 
-def window_stats_stream_reference_units(messages: DataFrame, duration=WINDOW, watermark=WATERMARK) -> DataFrame:
+def window_stats_stream_reference_units(messages: DataFrame, duration=WINDOW,
+                                        watermark_delay=WATERMARK) -> DataFrame:
     """Window measures with the epoch-ms timestamp read as seconds, as the
     original consumers did, so a "2 minute" window spans 120 ms. Bounds stay
     longs in the timestamp's own units. Complete output only."""
@@ -75,7 +84,7 @@ def window_stats_stream_reference_units(messages: DataFrame, duration=WINDOW, wa
     timed = live_ticks(messages).withColumn(
         "event_time", F.when(F.abs(ts) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(ts))
     )
-    grouped = timed.withWatermark("event_time", watermark).groupBy("topic", floor_to(ts, size).alias("window_start"))
+    grouped = watermark(timed, watermark_delay).groupBy("topic", floor_to(ts, size).alias("window_start"))
     stats = grouped.agg(*window_measures())
     return stats.select("topic", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
                         *WINDOW_NAMES)
