@@ -27,16 +27,18 @@ def parse_single_json(text: Column) -> Column:
 
     White space around the value is allowed. ``try_parse_json`` on its own
     stops after the first complete value and ignores the rest, so two JSON
-    lines would pass. Wrapping the text as ``[text]`` and as ``{"x": text}``
-    turns any trailing text into a syntax error in at least one of the two:
-    a trailing ``,`` adds an array element, a trailing ``]`` breaks the
-    object, anything else breaks both.
+    lines would pass. Wrapped as ``[text]``, trailing text is a syntax error
+    unless it starts with ``,`` (which adds an array element, and is refused
+    as such) or with ``]`` (which closes the array early). Only text holding
+    a ``]`` can do the latter, and for such text a second parse as
+    ``{"x": text}``, where a stray ``]`` is an error, settles it.
     """
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_object = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    may_close_early = F.instr(text, "]") > 0
+    as_object = F.when(may_close_early, F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))))
     first = F.try_variant_get(as_array, "$[0]", "variant")
     second = F.try_variant_get(as_array, "$[1]", "variant")
-    return F.when(second.isNull() & as_object.isNotNull(), first)
+    return F.when(second.isNull() & (~may_close_early | as_object.isNotNull()), first)
 
 
 def variant_type(v: Column) -> Column:

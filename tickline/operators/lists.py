@@ -35,7 +35,8 @@ QUOTE_KEYS = ("name", "symbol", "priceUsd")
 
 def parse_lists(responses: DataFrame) -> DataFrame:
     """Add the envelope's ``_assets`` array, integer ``_ts`` and first element ``_first``."""
-    parsed = responses.withColumn("_envelope", parse_single_json(F.col("body")))
+    body = F.when(F.col("status") == 200, F.col("body"))
+    parsed = responses.withColumn("_envelope", parse_single_json(body))
     envelope = F.col("_envelope")
     parsed = parsed.withColumns({
         "_assets": F.try_variant_get(envelope, "$.data", "array<variant>"),

@@ -58,7 +58,8 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     Each step is its own projection over the previous one's columns, so every
     lookup and type test runs once per field and row.
     """
-    parsed = responses.withColumn("_envelope", parse_single_json(F.col("body")))
+    body = F.when(F.col("status") == 200, F.col("body"))
+    parsed = responses.withColumn("_envelope", parse_single_json(body))
     envelope = F.col("_envelope")
     parsed = parsed.withColumns({
         _DATA: F.try_variant_get(envelope, "$.data", "map<string,variant>"),
