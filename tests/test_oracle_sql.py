@@ -6,7 +6,7 @@ import pytest
 from compare import rows_equal
 from conftest import duckdb_rows
 
-from tickline.plans import feed, history
+from tickline.plans import feed, history, responses
 
 CASES = [
     (history.asset_stats_history, history.ASSET_STATS_HISTORY_SQL),
@@ -21,6 +21,8 @@ CASES = [
     (history.archive_quality_report, history.ARCHIVE_QUALITY_REPORT_SQL),
     (history.tick_gaps, history.TICK_GAPS_SQL),
     (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
+    (responses.rejected_asset_responses, responses.REJECTED_ASSET_RESPONSES_SQL),
+    (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
     (feed.feed_topic_volume, feed.FEED_TOPIC_VOLUME_SQL),
     (feed.feed_offset_ranges, feed.FEED_OFFSET_RANGES_SQL),
     (feed.feed_repeated_messages, feed.FEED_REPEATED_MESSAGES_SQL),

@@ -74,3 +74,58 @@ def run_ingest(spark: SparkSession, responses_path: str, log_folder: str, quaran
         resp.rejected_responses(tagged).write.mode("append").parquet(quarantine_folder)
     finally:
         tagged.unpersist()
+
+
+_NUMERIC_KEYS = ("supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr", "priceUsd", "changePercent24Hr", "vwap24Hr")
+_DECIMAL_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+_INTEGER_RE = r"\s*[+-]?\d+\s*"
+
+
+def _bad_number_sql(key: str) -> str:
+    path = f"'$.data.{key}'"
+    return (
+        f"(coalesce(json_type(jd, {path}), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+        f"AND NOT (json_type(jd, {path}) = 'VARCHAR' "
+        f"AND regexp_full_match(json_extract_string(jd, {path}), '{_DECIMAL_RE}')))"
+    )
+
+
+# Every single-asset response with the first reason that refuses it (null when accepted).
+_CLASSIFIED_SQL = f"""
+WITH r AS (
+  SELECT request_id, asset, status, fetched_at,
+         CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  FROM asset_responses
+), e AS (
+  SELECT *, CASE WHEN j IS NOT NULL AND json_type(j, '$.data') = 'OBJECT' THEN j END AS jd FROM r
+), t AS (
+  SELECT *,
+    CASE WHEN jd IS NULL THEN NULL
+         WHEN json_type(jd, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(jd, '$.timestamp') AS BIGINT)
+         WHEN json_type(jd, '$.timestamp') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(jd, '$.timestamp'), '{_INTEGER_RE}')
+           THEN TRY_CAST(trim(json_extract_string(jd, '$.timestamp')) AS BIGINT)
+    END AS ts
+  FROM e
+), c AS (
+  SELECT request_id, asset, fetched_at, CASE
+    WHEN status IS NULL THEN 'request_failed'
+    WHEN status <> 200 THEN 'http_status'
+    WHEN jd IS NULL OR ts IS NULL THEN 'bad_envelope'
+    WHEN json_extract(jd, '$.data.rank') IS NULL THEN 'missing_field'
+    WHEN {" OR ".join(_bad_number_sql(k) for k in _NUMERIC_KEYS)} THEN 'bad_number'
+  END AS reason
+  FROM t
+)
+"""
+
+# Refused responses with their first reason.
+REJECTED_ASSET_RESPONSES_SQL = _CLASSIFIED_SQL + "SELECT request_id, asset, reason FROM c WHERE reason IS NOT NULL"
+
+# Refused responses per requested asset, UTC day of capture and reason.
+REJECTION_SUMMARY_SQL = _CLASSIFIED_SQL + """
+SELECT asset, DATE '1970-01-01' + CAST(floor(epoch_us(fetched_at) / 86400000000.0) AS INTEGER) AS day, reason,
+       count(*) AS responses
+FROM c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
