@@ -23,6 +23,9 @@ CASES = [
     (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
     (responses.rejected_asset_responses, responses.REJECTED_ASSET_RESPONSES_SQL),
     (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
+    (feed.late_feed_ticks, feed.LATE_FEED_TICKS_SQL),
+    (feed.feed_corrupt_messages, feed.FEED_CORRUPT_MESSAGES_SQL),
+    (feed.archive_feed_reconciliation, feed.ARCHIVE_FEED_RECONCILIATION_SQL),
     (feed.feed_topic_volume, feed.FEED_TOPIC_VOLUME_SQL),
     (feed.feed_offset_ranges, feed.FEED_OFFSET_RANGES_SQL),
     (feed.feed_repeated_messages, feed.FEED_REPEATED_MESSAGES_SQL),

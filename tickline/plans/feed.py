@@ -72,3 +72,44 @@ FEED_REPEATED_MESSAGES_SQL = """
 SELECT topic, value, count(*) AS copies, make_timestamp(epoch_us(min(timestamp))) AS first_time
 FROM feed_log WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2
 """
+
+# Tick messages with their text, decodable JSON object, event time and id.
+_TICK_MESSAGES_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", timestamp AS log_time, value, try(decode(value)) AS txt
+  FROM feed_log WHERE topic NOT IN ('topic1', 'topic2', 'topic3')
+), d AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM m
+), x AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) END AS event_ms,
+    json_extract_string(j, '$.id') AS id
+  FROM d
+)
+"""
+
+# Tick messages logged more than two minutes after their event time.
+LATE_FEED_TICKS_SQL = _TICK_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", event_ms, epoch_us(log_time) // 1000 - event_ms AS lag_ms
+FROM x WHERE event_ms IS NOT NULL AND epoch_us(log_time) // 1000 - event_ms > 120000
+"""
+
+# Tick messages that are empty or not one JSON object.
+FEED_CORRUPT_MESSAGES_SQL = _TICK_MESSAGES_SQL + """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty' ELSE 'malformed' END AS reason
+FROM x WHERE j IS NULL
+"""
+
+# Tick messages against history rows per asset and UTC day.
+ARCHIVE_FEED_RECONCILIATION_SQL = _TICK_MESSAGES_SQL + """
+, both_sides AS (
+  SELECT id, event_ms AS t, 1 AS f, 0 AS a FROM x
+  UNION ALL
+  SELECT id, timestamp AS t, 0 AS f, 1 AS a FROM tick_archive
+)
+SELECT id, DATE '1970-01-01' + CAST(floor(t / 86400000.0) AS INTEGER) AS day,
+       sum(f) AS feed_ticks, sum(a) AS archive_rows, sum(a) - sum(f) AS difference
+FROM both_sides WHERE id IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""
