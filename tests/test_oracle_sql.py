@@ -6,7 +6,8 @@ import pytest
 from compare import rows_equal
 from conftest import duckdb_rows
 
-from tickline.plans import feed, history, responses
+from tickline.plans import feed, history, lists, responses, spot
+from tickline.streaming import archive, ingest, live_stats
 
 CASES = [
     (history.asset_stats_history, history.ASSET_STATS_HISTORY_SQL),
@@ -23,6 +24,21 @@ CASES = [
     (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
     (responses.rejected_asset_responses, responses.REJECTED_ASSET_RESPONSES_SQL),
     (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
+    (responses.response_ticks, responses.RESPONSE_TICKS_SQL),
+    (ingest.live_rejection_counts, responses.LIVE_REJECTION_COUNTS_SQL),
+    (spot.spot_quotes, spot.SPOT_QUOTES_SQL),
+    (responses.end_to_end_window_stats, responses.END_TO_END_WINDOW_STATS_SQL),
+    (responses.response_trailing_report, responses.RESPONSE_TRAILING_REPORT_SQL),
+    (lists.rejected_list_responses, lists.REJECTED_LIST_RESPONSES_SQL),
+    (lists.first_asset_quotes, lists.FIRST_ASSET_QUOTES_SQL),
+    (lists.all_asset_quotes, lists.ALL_ASSET_QUOTES_SQL),
+    (lists.list_snapshot_stats, lists.LIST_SNAPSHOT_STATS_SQL),
+    (archive.archive_ticks, archive.ARCHIVE_TICKS_SQL),
+    (archive.archive_ticks_exactly_once, archive.ARCHIVE_TICKS_EXACTLY_ONCE_SQL),
+    (archive.archive_legacy_ticks, archive.ARCHIVE_LEGACY_TICKS_SQL),
+    (archive.archive_legacy_unmapped, archive.ARCHIVE_LEGACY_UNMAPPED_SQL),
+    (live_stats.live_window_stats, live_stats.LIVE_WINDOW_STATS_SQL),
+    (live_stats.live_window_stats_reference_units, live_stats.LIVE_WINDOW_STATS_REFERENCE_UNITS_SQL),
     (feed.late_feed_ticks, feed.LATE_FEED_TICKS_SQL),
     (feed.feed_corrupt_messages, feed.FEED_CORRUPT_MESSAGES_SQL),
     (feed.archive_feed_reconciliation, feed.ARCHIVE_FEED_RECONCILIATION_SQL),

@@ -109,7 +109,7 @@ WITH r AS (
     END AS ts
   FROM e
 ), c AS (
-  SELECT request_id, asset, fetched_at, CASE
+  SELECT request_id, asset, fetched_at, jd, ts, CASE
     WHEN status IS NULL THEN 'request_failed'
     WHEN status <> 200 THEN 'http_status'
     WHEN jd IS NULL OR ts IS NULL THEN 'bad_envelope'
@@ -129,3 +129,48 @@ SELECT asset, DATE '1970-01-01' + CAST(floor(epoch_us(fetched_at) / 86400000000.
        count(*) AS responses
 FROM c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def _number_sql(doc: str, path: str) -> str:
+    """DuckDB: double of a JSON number or decimal-number text at ``path`` of ``doc``."""
+    return (
+        f"CASE WHEN json_type({doc}, {path}) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+        f"THEN CAST(json_extract_string({doc}, {path}) AS DOUBLE) "
+        f"WHEN json_type({doc}, {path}) = 'VARCHAR' AND regexp_full_match(json_extract_string({doc}, {path}), "
+        f"'{_DECIMAL_RE}') THEN CAST(trim(json_extract_string({doc}, {path})) AS DOUBLE) END"
+    )
+
+
+_TICK_COLUMNS_SQL = ", ".join(
+    ["ts AS timestamp"]
+    + [f"json_extract_string(jd, '$.data.{src}') AS {dst}"
+       for src, dst in (("id", "id"), ("rank", "asset_rank"), ("symbol", "symbol"), ("name", "name"))]
+    + [f"{_number_sql('jd', repr('$.data.' + k))} AS {k}" for k in _NUMERIC_KEYS]
+    + ["json_extract_string(jd, '$.data.explorer') AS explorer"]
+)
+
+# Typed ticks of accepted responses.
+RESPONSE_TICKS_SQL = _CLASSIFIED_SQL + f"""
+SELECT request_id, asset AS topic, {_TICK_COLUMNS_SQL} FROM c WHERE reason IS NULL
+"""
+
+_ACCEPTED_TICKS_SQL = _CLASSIFIED_SQL + f", k AS (SELECT asset AS topic, {_TICK_COLUMNS_SQL} FROM c WHERE reason IS NULL)"
+
+# Per-topic 2-minute window measures of accepted responses' ticks.
+END_TO_END_WINDOW_STATS_SQL = _ACCEPTED_TICKS_SQL + """
+SELECT topic, make_timestamp(w * 120000000) AS window_start, make_timestamp((w + 1) * 120000000) AS window_end,
+       avg(priceUsd) AS avg_price_USD, sum(volumeUsd24Hr) AS total_volume_USD, max(priceUsd) AS max_price_USD
+FROM (SELECT *, CAST(floor(timestamp / 120000.0) AS BIGINT) AS w FROM k) GROUP BY topic, w
+"""
+
+# Trailing 15-minute report per payload id at the latest accepted tick.
+RESPONSE_TRAILING_REPORT_SQL = _ACCEPTED_TICKS_SQL + """
+SELECT id, avg(priceUsd) AS average_price, max(priceUsd) AS max_price, sum(volumeUsd24Hr) AS total_volume
+FROM k WHERE timestamp BETWEEN (SELECT max(timestamp) FROM k) - 900000 AND (SELECT max(timestamp) FROM k)
+GROUP BY id
+"""
+
+# Refused responses per requested asset and reason over the whole capture.
+LIVE_REJECTION_COUNTS_SQL = _CLASSIFIED_SQL + """
+SELECT asset, reason, count(*) AS responses FROM c WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

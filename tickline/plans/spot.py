@@ -24,3 +24,26 @@ def spot_json_lines(spark: SparkSession, root: str) -> DataFrame:
 def spot_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Typed base, currency and amount of every parsed spot-price object."""
     return spot.spot_quotes(read_table(spark, root, SPOT, SPOT_RESPONSES))
+
+
+_DECIMAL_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+_AMOUNT = "'$.data.amount'"
+
+# Typed base, currency and amount of every parsed spot-price object, line by line.
+SPOT_QUOTES_SQL = f"""
+WITH l AS (
+  SELECT request_id, fetched_at, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS line_no
+  FROM (SELECT request_id, fetched_at, string_split_regex(body, '\\r\\n|\\r|\\n') AS parts
+        FROM spot_responses WHERE status = 200 AND body IS NOT NULL)
+), j AS (
+  SELECT * FROM l WHERE line <> '' AND json_valid(line) AND json_type(line, '$.data') = 'OBJECT'
+)
+SELECT request_id, CAST(line_no AS INTEGER) AS line_no, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
+       json_extract_string(line, '$.data.base') AS base, json_extract_string(line, '$.data.currency') AS currency,
+       CASE WHEN json_type(line, {_AMOUNT}) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+            THEN CAST(json_extract_string(line, {_AMOUNT}) AS DOUBLE)
+            WHEN json_type(line, {_AMOUNT}) = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(line, {_AMOUNT}), '{_DECIMAL_RE}')
+            THEN CAST(trim(json_extract_string(line, {_AMOUNT})) AS DOUBLE) END AS amount
+FROM j
+"""

@@ -138,3 +138,75 @@ def archive_legacy_ticks(spark: SparkSession, root: str) -> DataFrame:
 def archive_legacy_unmapped(spark: SparkSession, root: str) -> DataFrame:
     """Archive ``topic1`` decoded literally under the legacy names."""
     return _legacy(spark, root, "archive_legacy_unmapped", map_fields=False)
+
+
+_DOUBLES = ("supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr", "priceUsd", "changePercent24Hr", "vwap24Hr")
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+_DECIMAL_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+
+# Messages of the log with their decodable JSON object ``j`` (null when not one object).
+_MESSAGES_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", value, try(decode(value)) AS txt FROM feed_log
+), x AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM m
+)
+"""
+
+
+def _long(key: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(j, '$.{key}') AS BIGINT) END")
+
+
+def _double(key: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{key}') IN {_NUMBER_TYPES} "
+            f"THEN CAST(json_extract_string(j, '$.{key}') AS DOUBLE) END")
+
+
+def _number_or_text(key: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{key}') IN {_NUMBER_TYPES} "
+            f"THEN CAST(json_extract_string(j, '$.{key}') AS DOUBLE) "
+            f"WHEN json_type(j, '$.{key}') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.{key}'), "
+            f"'{_DECIMAL_RE}') THEN CAST(trim(json_extract_string(j, '$.{key}')) AS DOUBLE) END")
+
+
+def _text(key: str) -> str:
+    return f"json_extract_string(j, '$.{key}')"
+
+
+_ARCHIVE_COLUMNS_SQL = ", ".join(
+    [f"{_long('timestamp')} AS timestamp"]
+    + [f"{_text(k)} AS {k}" for k in ("id", "asset_rank", "symbol", "name")]
+    + [f"{_double(k)} AS {k}" for k in _DOUBLES]
+    + [f"{_text('explorer')} AS explorer"]
+)
+_TICK_TOPICS = "topic NOT IN ('topic1', 'topic2', 'topic3')"
+
+# One decoded row per tick message.
+ARCHIVE_TICKS_SQL = _MESSAGES_SQL + f"SELECT {_ARCHIVE_COLUMNS_SQL} FROM x WHERE {_TICK_TOPICS}"
+
+# One decoded row per log position of a tick message.
+ARCHIVE_TICKS_EXACTLY_ONCE_SQL = _MESSAGES_SQL + f"""
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", {_ARCHIVE_COLUMNS_SQL}
+FROM x WHERE {_TICK_TOPICS}
+"""
+
+_LEGACY_KEYS = (("supply", "supply"), ("max_supply", "maxSupply"), ("market_cap_usd", "marketCapUsd"),
+                ("volume_usd_24hr", "volumeUsd24Hr"), ("price_usd", "priceUsd"),
+                ("change_percent_24hr", "changePercent24Hr"), ("vwap_24hr", "vwap24Hr"))
+
+# topic1 raw assets in the legacy schema, names mapped and number texts converted.
+ARCHIVE_LEGACY_TICKS_SQL = _MESSAGES_SQL + "SELECT " + ", ".join(
+    [f"{_text('timestamp')} AS timestamp", f"{_text('id')} AS asset_id", f"{_text('rank')} AS asset_rank",
+     f"{_text('symbol')} AS symbol", f"{_text('name')} AS name"]
+    + [f"{_number_or_text(src)} AS {dst}" for dst, src in _LEGACY_KEYS]
+    + [f"{_text('explorer')} AS explorer"]
+) + " FROM x WHERE topic = 'topic1'"
+
+# topic1 raw assets decoded literally under the legacy names.
+ARCHIVE_LEGACY_UNMAPPED_SQL = _MESSAGES_SQL + "SELECT " + ", ".join(
+    [f"{_text(k)} AS {k}" for k in ("timestamp", "asset_id", "asset_rank", "symbol", "name")]
+    + [f"{_double(dst)} AS {dst}" for dst, _ in _LEGACY_KEYS]
+    + [f"{_text('explorer')} AS explorer"]
+) + " FROM x WHERE topic = 'topic1'"

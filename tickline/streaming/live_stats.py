@@ -143,3 +143,36 @@ def live_window_stats_append(spark: SparkSession, root: str) -> DataFrame:
 def live_window_stats_reference_units(spark: SparkSession, root: str) -> DataFrame:
     """Complete-mode live statistics with timestamps read as seconds."""
     return _run(spark, root, "live_window_stats_reference_units", "complete", reference_units=True)
+
+
+# Tick messages with the event time and measures the live statistics read.
+_LIVE_TICKS_SQL = """
+WITH m AS (
+  SELECT topic, try(decode(value)) AS txt FROM feed_log WHERE topic NOT IN ('topic1', 'topic2', 'topic3')
+), x AS (
+  SELECT topic, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM m
+), k AS (
+  SELECT topic,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) END AS ts,
+    CASE WHEN json_type(j, '$.priceUsd') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract_string(j, '$.priceUsd') AS DOUBLE) END AS p,
+    CASE WHEN json_type(j, '$.volumeUsd24Hr') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract_string(j, '$.volumeUsd24Hr') AS DOUBLE) END AS v
+  FROM x
+)
+"""
+_MEASURES_SQL = "avg(p) AS avg_price_USD, sum(v) AS total_volume_USD, max(p) AS max_price_USD"
+
+# Per-topic 2-minute window measures over every tick message.
+LIVE_WINDOW_STATS_SQL = _LIVE_TICKS_SQL + f"""
+SELECT topic, make_timestamp(w * 120000000) AS window_start, make_timestamp((w + 1) * 120000000) AS window_end,
+       {_MEASURES_SQL}
+FROM (SELECT *, CAST(floor(ts / 120000.0) AS BIGINT) AS w FROM k WHERE ts IS NOT NULL) GROUP BY topic, w
+"""
+
+# The same with the epoch-ms timestamp read as seconds: 120-unit windows, bounds as longs.
+LIVE_WINDOW_STATS_REFERENCE_UNITS_SQL = _LIVE_TICKS_SQL + f"""
+SELECT topic, w * 120 AS window_start, w * 120 + 120 AS window_end, {_MEASURES_SQL}
+FROM (SELECT *, CAST(floor(ts / 120.0) AS BIGINT) AS w FROM k WHERE ts IS NOT NULL) GROUP BY topic, w
+"""
