@@ -38,7 +38,7 @@ CASES = [
     (archive.archive_legacy_ticks, archive.ARCHIVE_LEGACY_TICKS_SQL),
     (archive.archive_legacy_unmapped, archive.ARCHIVE_LEGACY_UNMAPPED_SQL),
     (live_stats.live_window_stats, live_stats.LIVE_WINDOW_STATS_SQL),
-    (live_stats.live_window_stats_reference_units, live_stats.LIVE_WINDOW_STATS_REFERENCE_UNITS_SQL),
+    (live_stats.live_window_stats_epoch_seconds, live_stats.LIVE_WINDOW_STATS_EPOCH_SECONDS_SQL),
     (feed.late_feed_ticks, feed.LATE_FEED_TICKS_SQL),
     (feed.feed_corrupt_messages, feed.FEED_CORRUPT_MESSAGES_SQL),
     (feed.archive_feed_reconciliation, feed.ARCHIVE_FEED_RECONCILIATION_SQL),

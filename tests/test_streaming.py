@@ -70,12 +70,12 @@ def test_late_ticks_per_output_mode(spark, late_log, mode, expected):
     assert _window_rows(live_stats.read_result(spark, out, mode, schema)) == expected
 
 
-def test_reference_units_read_milliseconds_as_seconds(spark):
+def test_epoch_seconds_mode_reads_milliseconds_as_seconds(spark):
     log = tempfile.mkdtemp(prefix="ref-units-")
     _write_batches(spark, log, [[(0, 1.0), (5_000, 2.0), (10_000, 3.0)]])
     out = tempfile.mkdtemp(prefix="ref-units-out-")
     messages = stream_folder(spark, log, FEED_LOG)
-    run_to_end(live_stats.start_table(messages, out, "complete", AVAILABLE_NOW, reference_units=True))
+    run_to_end(live_stats.start_table(messages, out, "complete", AVAILABLE_NOW, epoch_seconds=True))
     rows = spark.read.parquet(f"{out}/table").collect()
     assert sorted(r.window_start for r in rows) == sorted(t - t % 120 for t in (T0, T0 + 5_000, T0 + 10_000))
     assert all(r.window_end - r.window_start == 120 for r in rows)

@@ -120,8 +120,8 @@ def window_stats(ticks: DataFrame, duration=DEFAULT_WINDOW, keys=("id",), column
 
     Ticks with a null time are dropped and empty windows are not emitted.
     With ``epoch_unit="ms"`` the bounds are timestamps. With ``"s"`` the epoch
-    long is read as seconds, as the original live consumers did, and the
-    bounds stay longs in the column's own units.
+    long is read as seconds, as a consumer that casts it straight to a
+    timestamp does, and the bounds stay longs in the column's own units.
     """
     size = duration_ms(duration) if epoch_unit == "ms" else duration_ms(duration) // 1000
     epoch = F.col(column)

@@ -74,11 +74,12 @@ def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark_delay=WA
     )
 
 
-def window_stats_stream_reference_units(messages: DataFrame, duration=WINDOW,
+def window_stats_stream_epoch_seconds(messages: DataFrame, duration=WINDOW,
                                         watermark_delay=WATERMARK) -> DataFrame:
-    """Window measures with the epoch-ms timestamp read as seconds, as the
-    original consumers did, so a "2 minute" window spans 120 ms. Bounds stay
-    longs in the timestamp's own units. Complete output only."""
+    """Window measures with the epoch-ms timestamp read as seconds, for
+    comparison with consumers that cast the long straight to a timestamp: a
+    "2 minute" window then spans 120 ms. Bounds stay longs in the
+    timestamp's own units. Complete output only."""
     size = duration_ms(duration) // 1000
     ts = F.col("timestamp")
     timed = live_ticks(messages).withColumn(
@@ -97,9 +98,9 @@ def start_console(messages: DataFrame, mode: str = "complete", checkpoint: str |
 
 
 def start_table(messages: DataFrame, folder: str, mode: str = "complete", trigger: dict | None = None,
-                reference_units: bool = False) -> StreamingQuery:
+                epoch_seconds: bool = False) -> StreamingQuery:
     """Keep the statistics in Parquet under ``folder``, checkpointed in ``folder/checkpoint``."""
-    frame = window_stats_stream_reference_units(messages) if reference_units else window_stats_stream(messages)
+    frame = window_stats_stream_epoch_seconds(messages) if epoch_seconds else window_stats_stream(messages)
     checkpoint = f"{folder}/checkpoint"
     if mode == "complete":
         return snapshot_sink(frame, f"{folder}/table", checkpoint, trigger)
@@ -117,11 +118,11 @@ def read_result(spark: SparkSession, folder: str, mode: str, schema) -> DataFram
     return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
-def _run(spark: SparkSession, root: str, name: str, mode: str, reference_units: bool = False) -> DataFrame:
+def _run(spark: SparkSession, root: str, name: str, mode: str, epoch_seconds: bool = False) -> DataFrame:
     folder = run_dir(spark, name)
     messages = topic_source(spark, root, tick_topics_only=True)
-    frame = window_stats_stream_reference_units(messages) if reference_units else window_stats_stream(messages)
-    run_to_end(start_table(messages, folder, mode, AVAILABLE_NOW, reference_units))
+    frame = window_stats_stream_epoch_seconds(messages) if epoch_seconds else window_stats_stream(messages)
+    run_to_end(start_table(messages, folder, mode, AVAILABLE_NOW, epoch_seconds))
     return read_result(spark, folder, mode, frame.schema)
 
 
@@ -140,9 +141,9 @@ def live_window_stats_append(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "live_window_stats_append", "append")
 
 
-def live_window_stats_reference_units(spark: SparkSession, root: str) -> DataFrame:
+def live_window_stats_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Complete-mode live statistics with timestamps read as seconds."""
-    return _run(spark, root, "live_window_stats_reference_units", "complete", reference_units=True)
+    return _run(spark, root, "live_window_stats_epoch_seconds", "complete", epoch_seconds=True)
 
 
 # Tick messages with the event time and measures the live statistics read.
@@ -172,7 +173,7 @@ FROM (SELECT *, CAST(floor(ts / 120000.0) AS BIGINT) AS w FROM k WHERE ts IS NOT
 """
 
 # The same with the epoch-ms timestamp read as seconds: 120-unit windows, bounds as longs.
-LIVE_WINDOW_STATS_REFERENCE_UNITS_SQL = _LIVE_TICKS_SQL + f"""
+LIVE_WINDOW_STATS_EPOCH_SECONDS_SQL = _LIVE_TICKS_SQL + f"""
 SELECT topic, w * 120 AS window_start, w * 120 + 120 AS window_end, {_MEASURES_SQL}
 FROM (SELECT *, CAST(floor(ts / 120.0) AS BIGINT) AS w FROM k WHERE ts IS NOT NULL) GROUP BY topic, w
 """
