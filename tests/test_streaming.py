@@ -102,3 +102,30 @@ def test_position_merge_ignores_replays(spark):
         run_to_end(archive.start_position_merge(messages, f"{out}/t", f"{out}/c{attempt}", AVAILABLE_NOW))
     rows = spark.read.parquet(f"{out}/t").collect()
     assert sorted(r.offset for r in rows) == [0, 1, 2]
+
+
+def test_jdbc_archiver_appends_every_message(spark):
+    import uuid
+
+    log = tempfile.mkdtemp(prefix="jdbc-log-")
+    out = tempfile.mkdtemp(prefix="jdbc-out-")
+    _write_batches(spark, log, [[(0, 1.0), (0, 1.0)], [(1_000, None)]])
+    url = f"jdbc:derby:memory:arch{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    messages = stream_folder(spark, log, FEED_LOG, max_files_per_trigger=1)
+    run_to_end(archive.start_archive_jdbc(messages, url, "crypto_assets", f"{out}/c", props, AVAILABLE_NOW))
+    from tickline.sources.jdbc import jdbc_scan
+
+    prices = sorted((r.priceUsd is None, r.priceUsd) for r in jdbc_scan(spark, url, "crypto_assets", props).collect())
+    assert prices == [(False, 1.0), (False, 1.0), (True, None)]
+
+
+def test_console_sink_runs_over_every_message(spark):
+    log = tempfile.mkdtemp(prefix="console-log-")
+    _write_batches(spark, log, [[(i * 120_000, float(i)) for i in range(30)]])
+    messages = stream_folder(spark, log, FEED_LOG)
+    query = live_stats.start_console(messages, "complete", tempfile.mkdtemp(prefix="console-c-"), AVAILABLE_NOW)
+    run_to_end(query)
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert "Console" in progress[0]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in progress) == 30

@@ -58,13 +58,15 @@ def cmd_split_feed(args):
 def cmd_ingest_stream(args):
     spark = _session("ingest-stream")
     responses = stream_folder(spark, args.responses, ASSET_RESPONSES, args.max_files_per_trigger)
-    ingest.start_ingest(responses, args.log, args.quarantine, args.checkpoint, _trigger(args)).awaitTermination()
+    ingest.start_ingest(responses, args.log, args.quarantine, args.checkpoint, _trigger(args),
+                        args.bootstrap).awaitTermination()
 
 
 def cmd_split_feed_stream(args):
     spark = _session("split-feed-stream")
     responses = stream_folder(spark, args.responses, LIST_RESPONSES, args.max_files_per_trigger)
-    ingest.start_split_feed(responses, args.log, args.quarantine, args.checkpoint, _trigger(args)).awaitTermination()
+    ingest.start_split_feed(responses, args.log, args.quarantine, args.checkpoint, _trigger(args),
+                            args.bootstrap).awaitTermination()
 
 
 def cmd_live_stats(args):
@@ -134,7 +136,8 @@ def main(argv=None) -> None:
                      ("ingest-stream", cmd_ingest_stream), ("split-feed-stream", cmd_split_feed_stream)):
         p = sub.add_parser(name)
         p.add_argument("--responses", required=True)
-        p.add_argument("--log", required=True)
+        p.add_argument("--log", help="Parquet log folder")
+        p.add_argument("--bootstrap", help="Kafka bootstrap servers instead of a Parquet log (stream jobs)")
         p.add_argument("--quarantine", required=True)
         stream_opts(p)
         p.set_defaults(fn=fn)

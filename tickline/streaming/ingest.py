@@ -5,7 +5,8 @@ as the batch jobs do. Each micro-batch is kept once and written twice:
 accepted messages to the topic log and refused responses, with their
 reasons, to a quarantine table. Both go under ``batch_id=<n>`` folders that
 a retried batch replaces, so a restart from the checkpoint neither loses a
-response nor publishes part of one.
+response nor publishes part of one. Publishing to Kafka instead is at least
+once: a retried batch may publish its messages again.
 """
 
 from __future__ import annotations
@@ -18,18 +19,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators import lists
 from tickline.operators import responses as resp
 from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES
-from tickline.sources.log import log_layout
+from tickline.sources.log import kafka_sink, log_layout
 from tickline.session import run_dir
 from tickline.sources.sinks import snapshot_sink, start, table_exists
 from tickline.sources.tables import stream_table
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
-def _publish_batches(log: str, quarantine: str, classify: Callable, messages: Callable, rejected: Callable):
+def _publish_batches(log: str | None, quarantine: str, classify: Callable, messages: Callable, rejected: Callable,
+                     kafka_bootstrap: str | None = None):
     def publish(batch: DataFrame, batch_id: int) -> None:
         tagged = classify(batch).persist()
         try:
-            log_layout(messages(tagged)).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            if kafka_bootstrap:
+                kafka_sink(messages(tagged), kafka_bootstrap)
+            else:
+                log_layout(messages(tagged)).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
             rejected(tagged).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             tagged.unpersist()
@@ -37,17 +42,21 @@ def _publish_batches(log: str, quarantine: str, classify: Callable, messages: Ca
     return publish
 
 
-def start_ingest(responses: DataFrame, log: str, quarantine: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Publish tick messages of a stream of single-asset responses."""
-    publish = _publish_batches(log, quarantine, resp.classify_responses, resp.tick_messages, resp.rejected_responses)
+def start_ingest(responses: DataFrame, log: str | None, quarantine: str, checkpoint: str,
+                 trigger: dict | None = None, kafka_bootstrap: str | None = None) -> StreamingQuery:
+    """Publish tick messages of a stream of single-asset responses, to the
+    Parquet log ``log`` or, with ``kafka_bootstrap``, to Kafka (at least once)."""
+    publish = _publish_batches(log, quarantine, resp.classify_responses, resp.tick_messages, resp.rejected_responses,
+                               kafka_bootstrap)
     return start(responses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
-def start_split_feed(responses: DataFrame, log: str, quarantine: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Publish the three views of each list response of a stream."""
-    publish = _publish_batches(log, quarantine, lists.classify_lists, lists.split_feed, lists.rejected_lists)
+def start_split_feed(responses: DataFrame, log: str | None, quarantine: str, checkpoint: str,
+                     trigger: dict | None = None, kafka_bootstrap: str | None = None) -> StreamingQuery:
+    """Publish the three views of each list response of a stream, to the
+    Parquet log ``log`` or, with ``kafka_bootstrap``, to Kafka."""
+    publish = _publish_batches(log, quarantine, lists.classify_lists, lists.split_feed, lists.rejected_lists,
+                               kafka_bootstrap)
     return start(responses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
