@@ -26,6 +26,7 @@ CASES = [
     (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
     (responses.response_ticks, responses.RESPONSE_TICKS_SQL),
     (ingest.live_rejection_counts, responses.LIVE_REJECTION_COUNTS_SQL),
+    (responses.response_latency, responses.RESPONSE_LATENCY_SQL),
     (spot.spot_quotes, spot.SPOT_QUOTES_SQL),
     (responses.end_to_end_window_stats, responses.END_TO_END_WINDOW_STATS_SQL),
     (responses.response_trailing_report, responses.RESPONSE_TRAILING_REPORT_SQL),

@@ -171,3 +171,18 @@ def rejection_counts(classified: DataFrame) -> DataFrame:
     """Refused responses per requested asset and reason."""
     refused = classified.where(F.col(_REASON).isNotNull())
     return refused.groupBy("asset", F.col(_REASON).alias("reason")).agg(F.count(F.lit(1)).alias("responses"))
+
+
+def poll_latency(classified: DataFrame) -> DataFrame:
+    """Per requested asset and UTC day of capture: accepted responses and the
+    mean and greatest delay in ms from the envelope timestamp to capture."""
+    ok = accepted(classified).select(
+        "asset",
+        utc_day_of_timestamp(F.col("fetched_at")).alias("day"),
+        (F.unix_millis(F.col("fetched_at")) - F.col(_TS)).alias("_lag"),
+    )
+    return ok.groupBy("asset", "day").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.avg("_lag").alias("avg_lag_ms"),
+        F.max("_lag").alias("max_lag_ms"),
+    )

@@ -44,6 +44,11 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return resp.rejection_summary(classified(spark, root))
 
 
+def response_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Delay from envelope time to capture of accepted responses, per asset and UTC day."""
+    return resp.poll_latency(classified(spark, root))
+
+
 def end_to_end_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-topic 2-minute window statistics of the accepted responses' ticks."""
     ticks = resp.response_ticks(classified(spark, root))
@@ -174,3 +179,11 @@ GROUP BY id
 LIVE_REJECTION_COUNTS_SQL = _CLASSIFIED_SQL + """
 SELECT asset, reason, count(*) AS responses FROM c WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+# Delay from envelope time to capture of accepted responses, per requested asset and UTC day.
+RESPONSE_LATENCY_SQL = _CLASSIFIED_SQL + """
+SELECT asset, DATE '1970-01-01' + CAST(floor(epoch_us(fetched_at) / 86400000000.0) AS INTEGER) AS day,
+       count(*) AS responses, avg(epoch_us(fetched_at) // 1000 - ts) AS avg_lag_ms,
+       max(epoch_us(fetched_at) // 1000 - ts) AS max_lag_ms
+FROM c WHERE reason IS NULL GROUP BY 1, 2
+"""
