@@ -23,13 +23,15 @@ def data_dir() -> Path:
 
 
 def table_folders() -> list[str]:
-    """Small copies of the tables the comparisons run over."""
+    """Copies of the tables the comparisons run over: ``TEST_SCALES`` (comma-separated
+    folder names, default ``sf0.01,odd``), looked up under ``TEST_DATA_DIR`` and beside it."""
     base = data_dir()
-    folders = [base / "sf0.01"]
-    for odd in (base / "odd", base.parent / "odd"):
-        if odd.is_dir():
-            folders.append(odd)
-            break
+    folders = []
+    for name in os.environ.get("TEST_SCALES", "sf0.01,odd").split(","):
+        for candidate in (base / name, base.parent / name):
+            if candidate.is_dir():
+                folders.append(candidate)
+                break
     return [str(f) for f in folders]
 
 
