@@ -21,7 +21,8 @@ def test_trailing_report_and_dedup(spark, smoke_folder):
     as_of = history.default_as_of(ticks)
     cli.main(["trailing-report", "--source", f"{smoke_folder}/tick_archive.parquet", "--target", f"{out}/r",
               "--as-of", str(as_of), "--lookback-ms", "86400000"])
-    assert spark.read.parquet(f"{out}/r").count() == history.trailing_report_24h(spark, smoke_folder).count()
+    reports = spark.read.parquet(f"{out}/r")
+    assert reports.where(reports.as_of == as_of).count() == history.trailing_report_24h(spark, smoke_folder).count()
     cli.main(["dedup-archive", "--source", f"{smoke_folder}/tick_archive.parquet", "--target", f"{out}/d"])
     assert spark.read.parquet(f"{out}/d").agg({"copies": "sum"}).first()[0] == ticks.count()
 

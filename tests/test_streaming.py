@@ -76,7 +76,8 @@ def test_epoch_seconds_mode_reads_milliseconds_as_seconds(spark):
     out = tempfile.mkdtemp(prefix="ref-units-out-")
     messages = stream_folder(spark, log, FEED_LOG)
     run_to_end(live_stats.start_table(messages, out, "complete", AVAILABLE_NOW, epoch_seconds=True))
-    rows = spark.read.parquet(f"{out}/table").collect()
+    schema = live_stats.window_stats_stream_epoch_seconds(messages).schema
+    rows = live_stats.read_result(spark, out, "complete", schema).collect()
     assert sorted(r.window_start for r in rows) == sorted(t - t % 120 for t in (T0, T0 + 5_000, T0 + 10_000))
     assert all(r.window_end - r.window_start == 120 for r in rows)
 

@@ -107,7 +107,7 @@ def cmd_trailing_report(args):
     if args.jdbc_url:
         jdbc_overwrite(report, args.jdbc_url, args.target, _jdbc_props(args))
     else:
-        report.write.mode("overwrite").parquet(args.target)
+        report.write.mode("errorifexists").parquet(f"{args.target}/as_of={as_of}")
 
 
 def cmd_dedup_archive(args):
@@ -165,7 +165,8 @@ def main(argv=None) -> None:
 
     p = sub.add_parser("trailing-report")
     p.add_argument("--source", required=True, help="Parquet path, or table name with --jdbc-url")
-    p.add_argument("--target", required=True)
+    p.add_argument("--target", required=True,
+                   help="SQL table to replace, or Parquet folder that gets one as_of=<ms> folder per run")
     p.add_argument("--as-of", type=int, help="run time in epoch ms; default now")
     p.add_argument("--lookback-ms", type=int, default=900_000)
     p.add_argument("--partitions", type=int, default=1, help="parallel JDBC reads over the report's range")

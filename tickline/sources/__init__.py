@@ -12,7 +12,9 @@ from tickline.sources.log import (
 )
 from tickline.sources.sinks import (
     console_sink,
+    latest_snapshot,
     latest_updates,
+    latest_version,
     parquet_append_sink,
     snapshot_sink,
     table_exists,
@@ -29,7 +31,9 @@ __all__ = [
     "jdbc_scan",
     "kafka_sink",
     "kafka_source",
+    "latest_snapshot",
     "latest_updates",
+    "latest_version",
     "parquet_append_sink",
     "read_published",
     "read_table",

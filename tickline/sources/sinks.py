@@ -44,12 +44,31 @@ def parquet_append_sink(stream: DataFrame, path: str, checkpoint: str, trigger:
 
 
 def snapshot_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Replace a Parquet table with each trigger's complete result."""
+    """Write each trigger's complete result as a new snapshot ``path/batch_id=<n>``.
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Earlier snapshots are left in place, so a reader never sees a half-replaced
+    table; :func:`latest_snapshot` reads the newest. A retried batch rewrites
+    only its own snapshot folder.
+    """
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return start(stream.writeStream.outputMode("complete").foreachBatch(record), checkpoint, trigger)
 
-    return start(stream.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, trigger)
+
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest snapshot written by :func:`snapshot_sink` (empty when there is none)."""
+    return latest_version(spark, path, "batch_id", schema)
+
+
+def latest_version(spark: SparkSession, path: str, version: str, schema: StructType) -> DataFrame:
+    """Rows of the greatest ``version=<n>`` folder under ``path``, with ``schema``."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max(version)).first()[0]
+    return versions.where(F.col(version) == newest).select(*schema.fieldNames())
 
 
 def update_log_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

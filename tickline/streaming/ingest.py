@@ -21,7 +21,7 @@ from tickline.operators import responses as resp
 from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES
 from tickline.sources.log import kafka_sink, log_layout
 from tickline.session import run_dir
-from tickline.sources.sinks import snapshot_sink, start, table_exists
+from tickline.sources.sinks import latest_snapshot, snapshot_sink, start, table_exists
 from tickline.sources.tables import stream_table
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
@@ -98,4 +98,5 @@ def live_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "live_rejection_counts")
     stream = stream_table(spark, root, "asset_responses", ASSET_RESPONSES)
     run_to_end(start_rejection_counts(stream, f"{folder}/table", f"{folder}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{folder}/table").select("asset", "reason", "responses")
+    schema = resp.rejection_counts(resp.classify_responses(spark.createDataFrame([], ASSET_RESPONSES))).schema
+    return latest_snapshot(spark, f"{folder}/table", schema)

@@ -8,7 +8,8 @@ epoch-aligned tumbling window.
 
 Output modes:
 
-* ``complete`` prints or stores the whole result each trigger. A late tick
+* ``complete`` prints or stores the whole result each trigger (stored
+  results are kept as one snapshot per trigger). A late tick
   always revises its window and nothing is dropped, but the watermark then
   evicts nothing either, so state grows with the history; keep it in the
   RocksDB state store for long runs.
@@ -34,6 +35,7 @@ from tickline.session import run_dir
 from tickline.sources.log import topic_source
 from tickline.sources.sinks import (
     console_sink,
+    latest_snapshot,
     latest_updates,
     parquet_append_sink,
     snapshot_sink,
@@ -115,6 +117,8 @@ def read_result(spark: SparkSession, folder: str, mode: str, schema) -> DataFram
     """The current result of a table-backed live statistics query."""
     if mode == "update":
         return latest_updates(spark, f"{folder}/updates", ["topic", "window_start"], schema)
+    if mode == "complete":
+        return latest_snapshot(spark, f"{folder}/table", schema)
     return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
