@@ -134,9 +134,9 @@ def tick_message_value(data: Column, ts: Column, numbers: dict) -> Column:
 
 def tick_messages(classified: DataFrame) -> DataFrame:
     """``request_id, topic, value`` for every accepted response."""
-    return accepted(classified).select(
+    return route_by_asset(accepted(classified)).select(
         "request_id",
-        F.col("asset").alias("topic"),
+        "topic",
         tick_message_value(F.col(_DATA), F.col(_TS), {n: F.col(_num(n)) for n in NUMERIC_FIELDS}).alias("value"),
     )
 
