@@ -183,3 +183,21 @@ def test_spot_json_lines(spark):
     got = [(r.line_no, json.loads(r.json)) for r in spot.spot_json_lines(
         spark.createDataFrame([(1, 200, body, None)], LIST_RESPONSES)).orderBy("line_no").collect()]
     assert got == [(0, {"a": 1}), (4, 0), (6, {"c": 3})]
+
+
+def test_corrupt_record_column_traces_undecodable_messages(spark):
+    from tickline.operators.decode import decode_ticks
+
+    # made-up messages for the test: one good, one truncated, one empty
+    msgs = spark.createDataFrame(
+        [("a", 0, 0, None, 0, None, b'{"id": "x"}'), ("a", 0, 1, None, 0, None, b'{"id": "x"'),
+         ("a", 0, 2, None, 0, None, b"")], FEED_LOG)
+    rows = decode_ticks(msgs, keep=("offset",), corrupt_column="_corrupt").orderBy("offset").collect()
+    assert [(r.id, r._corrupt) for r in rows] == [("x", None), (None, '{"id": "x"'), (None, None)]
+
+
+def test_response_scan_uses_the_schema_of_its_kind(spark, smoke_folder):
+    from tickline.sources.tables import response_scan
+
+    assert response_scan(spark, f"{smoke_folder}/list_responses.parquet", "list").columns == [
+        "request_id", "status", "body", "fetched_at"]

@@ -32,14 +32,21 @@ def decode_struct(value: Column, schema: StructType) -> Column:
     return F.when(looks_like_object_text(text), F.from_json(text, schema))
 
 
-def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=()) -> DataFrame:
+def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=(),
+                 corrupt_column: str | None = None) -> DataFrame:
     """One typed row per message, with the fields of ``schema`` and the columns in ``keep``.
 
     Only the fields of ``schema`` are converted, so a narrow schema makes the
-    decoding cheaper.
+    decoding cheaper. With ``corrupt_column`` the text of a message that is
+    not one JSON object (null for a decodable or empty one) is kept in that
+    column, so its all-null row can be traced to its source.
     """
-    decoded = with_columns_once(messages.select(*keep, "value"), {"_tick": decode_struct(F.col("value"), schema)})
-    return decoded.select(*keep, *[F.col("_tick")[f.name].alias(f.name) for f in schema.fields])
+    columns = {"_tick": decode_struct(F.col("value"), schema)}
+    if corrupt_column:
+        columns[corrupt_column] = F.when(corrupt_reason(F.col("value")) == "malformed", message_text(F.col("value")))
+    decoded = with_columns_once(messages.select(*keep, "value"), columns)
+    extra = [corrupt_column] if corrupt_column else []
+    return decoded.select(*keep, *[F.col("_tick")[f.name].alias(f.name) for f in schema.fields], *extra)
 
 
 def decode_legacy(messages: DataFrame, map_fields: bool = True, keep=()) -> DataFrame:

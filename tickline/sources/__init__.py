@@ -20,7 +20,7 @@ from tickline.sources.sinks import (
     table_exists,
     update_log_sink,
 )
-from tickline.sources.tables import read_table, stream_folder, stream_table, table_path
+from tickline.sources.tables import read_table, response_scan, stream_folder, stream_table, table_path
 
 __all__ = [
     "TICK_TOPIC_PATTERN",
@@ -37,6 +37,7 @@ __all__ = [
     "parquet_append_sink",
     "read_published",
     "read_table",
+    "response_scan",
     "snapshot_sink",
     "stream_folder",
     "stream_table",

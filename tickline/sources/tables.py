@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES, SPOT_RESPONSES
+
+# Schemas of the captured responses, by kind of request.
+RESPONSE_SCHEMAS = {"asset": ASSET_RESPONSES, "list": LIST_RESPONSES, "spot": SPOT_RESPONSES}
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under the folder ``root``."""
@@ -42,3 +47,14 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def response_scan(spark: SparkSession, path: str, kind: str = "asset", streaming: bool = False,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captured responses of one ``kind`` (``asset``, ``list`` or ``spot``) from
+    a Parquet file or folder, read with their fixed schema, as a batch or as a
+    stream of new files (a stream needs a folder)."""
+    schema = RESPONSE_SCHEMAS[kind]
+    if streaming:
+        return stream_folder(spark, path, schema, max_files_per_trigger)
+    return spark.read.schema(schema).parquet(path)
