@@ -130,3 +130,11 @@ def test_console_sink_runs_over_every_message(spark):
     progress = [p for p in query.recentProgress if p["numInputRows"]]
     assert "Console" in progress[0]["sink"]["description"]
     assert sum(p["numInputRows"] for p in progress) == 30
+
+
+def test_a_table_kept_as_a_folder_streams_all_its_files(spark, smoke_folder):
+    root = tempfile.mkdtemp(prefix="folder-table-")
+    log = spark.read.parquet(f"{smoke_folder}/feed_log.parquet")
+    log.repartition(3).write.parquet(f"{root}/feed_log.parquet")
+    expected = log.where("topic NOT IN ('topic1', 'topic2', 'topic3')").count()
+    assert archive.archive_ticks(spark, root).count() == expected

@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a folder on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
@@ -34,7 +42,14 @@ def stream_table(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of table ``name``: new files become new micro-batches."""
+    """Streaming read of table ``name``: new files become new micro-batches.
+
+    A table kept as a folder is streamed from that folder; a single-file
+    table from its parent folder, keeping only files of its name.
+    """
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
