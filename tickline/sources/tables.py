@@ -27,12 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names a folder on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+def is_single_file(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """True when the table at ``path`` is one Parquet file rather than a folder.
+
+    The file listing of a batch read with a given schema answers it without
+    reading any data.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
 def stream_table(
@@ -48,7 +50,7 @@ def stream_table(
     table from its parent folder, keeping only files of its name.
     """
     path = table_path(root, name)
-    if is_folder(spark, path):
+    if not is_single_file(spark, path, schema):
         return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
