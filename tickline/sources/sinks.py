@@ -1,4 +1,4 @@
-"""Streaming sinks: console, Parquet tables, replaced snapshots and keyed upserts."""
+"""Streaming sinks: console, Parquet append, per-trigger snapshots and per-batch update logs."""
 
 from __future__ import annotations
 
