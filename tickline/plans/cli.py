@@ -16,6 +16,7 @@ from tickline.operators import decode, quality, stats
 from tickline.plans.lists import run_split_feed
 from tickline.plans.responses import run_ingest
 from tickline.schemas import ARCHIVE_TICK, ASSET_RESPONSES, FEED_LOG, LIST_RESPONSES
+from tickline.session import run_dir
 from tickline.sources.jdbc import jdbc_overwrite, jdbc_scan
 from tickline.sources.log import TICK_TOPIC_PATTERN, kafka_source, tick_topics
 from tickline.sources.tables import stream_folder
@@ -43,6 +44,11 @@ def _trigger(args):
     return AVAILABLE_NOW if args.available_now else None
 
 
+def _checkpoint(spark, args, job: str) -> str:
+    """The given checkpoint, or a new one under the shared work folder (never a machine-local temp folder)."""
+    return args.checkpoint or f"{run_dir(spark, job)}/checkpoint"
+
+
 def _jdbc_props(args) -> dict:
     return json.loads(args.jdbc_properties) if args.jdbc_properties else {}
 
@@ -58,14 +64,15 @@ def cmd_split_feed(args):
 def cmd_ingest_stream(args):
     spark = _session("ingest-stream")
     responses = stream_folder(spark, args.responses, ASSET_RESPONSES, args.max_files_per_trigger)
-    ingest.start_ingest(responses, args.log, args.quarantine, args.checkpoint, _trigger(args),
+    ingest.start_ingest(responses, args.log, args.quarantine, _checkpoint(spark, args, "ingest"), _trigger(args),
                         args.bootstrap).awaitTermination()
 
 
 def cmd_split_feed_stream(args):
     spark = _session("split-feed-stream")
     responses = stream_folder(spark, args.responses, LIST_RESPONSES, args.max_files_per_trigger)
-    ingest.start_split_feed(responses, args.log, args.quarantine, args.checkpoint, _trigger(args),
+    ingest.start_split_feed(responses, args.log, args.quarantine, _checkpoint(spark, args, "split-feed"),
+                            _trigger(args),
                             args.bootstrap).awaitTermination()
 
 
@@ -75,12 +82,13 @@ def cmd_live_stats(args):
     if args.table:
         q = live_stats.start_table(messages, args.table, args.mode, _trigger(args))
     else:
-        q = live_stats.start_console(messages, args.mode, args.checkpoint, _trigger(args))
+        q = live_stats.start_console(messages, args.mode, _checkpoint(spark, args, "live-stats"), _trigger(args))
     q.awaitTermination()
 
 
 def cmd_archive(args):
     spark = _session("archive")
+    args.checkpoint = _checkpoint(spark, args, "archive")
     messages = _messages(spark, args, topics=args.topics.split(",") if args.topics else None)
     if args.legacy:
         q = archive.start_legacy_archive(_messages(spark, args, topics=["topic1"]), args.table, args.checkpoint,

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from tickline.session import run_dir
+
 
 def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a stream writer with a checkpoint folder and an optional trigger."""
@@ -19,7 +21,10 @@ def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuer
 
 def console_sink(stream: DataFrame, mode: str = "complete", checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Print the whole result after every trigger, with cells untruncated."""
+    """Print the whole result after every trigger, with cells untruncated.
+
+    Without a ``checkpoint`` a new one is made under the shared work folder.
+    """
     writer = (
         stream.writeStream.outputMode(mode)
         .format("console")
@@ -27,9 +32,7 @@ def console_sink(stream: DataFrame, mode: str = "complete", checkpoint: str | No
         .option("numRows", str(2**31 - 1))
     )
     if checkpoint is None:
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
+        checkpoint = f"{run_dir(stream.sparkSession, 'console')}/checkpoint"
     return start(writer, checkpoint, trigger)
 
 
