@@ -34,3 +34,24 @@ def test_no_python_in_plans(spark, smoke_folder, job):
 def test_body_parsed_once_per_row(spark, smoke_folder):
     plan = responses.rejected_asset_responses(spark, smoke_folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat([") <= 2
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_statistics_combine_before_the_shuffle(spark, smoke_folder):
+    plan = _executed(history.asset_stats_history(spark, smoke_folder))
+    assert "partial_avg(priceUsd" in plan and "partial_max(priceUsd" in plan and "partial_sum(volumeUsd24Hr" in plan
+
+
+def test_gap_order_reads_aggregated_buckets(spark, smoke_folder):
+    plan = _executed(history.tick_gaps(spark, smoke_folder))
+    window_at = plan.index("Window [")
+    assert "HashAggregate(keys=[id" in plan[window_at:], "the ordered pass must sit above the bucket aggregate"
+
+
+def test_reconciliation_needs_no_join(spark, smoke_folder):
+    plan = _executed(feed.archive_feed_reconciliation(spark, smoke_folder))
+    assert "Join" not in plan and "Union" in plan
