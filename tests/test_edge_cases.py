@@ -201,3 +201,15 @@ def test_response_scan_uses_the_schema_of_its_kind(spark, smoke_folder):
 
     assert response_scan(spark, f"{smoke_folder}/list_responses.parquet", "list").columns == [
         "request_id", "status", "body", "fetched_at"]
+
+
+def test_glued_objects_are_not_one_message(spark):
+    from tickline.operators.decode import corrupt_messages, decode_ticks
+
+    # made-up messages for the test: two objects back to back, one with a bare NaN, one nested
+    values = [b'{"id": "a"}{"id": "b"}', b'{"id": "a"} \n {"id": "b"}', b'{"id": "n", "priceUsd": NaN}',
+              b'{"id": "x", "extra": {"k": {"j": 1}}}']
+    msgs = spark.createDataFrame([("t", 0, i, None, 0, None, v) for i, v in enumerate(values)], FEED_LOG)
+    ids = [r.id for r in decode_ticks(msgs, keep=("offset",)).orderBy("offset").collect()]
+    assert ids == [None, None, "n", "x"]
+    assert sorted(r.offset for r in corrupt_messages(msgs).collect()) == [0, 1]

@@ -127,11 +127,26 @@ def has_keys(obj: Column, keys) -> Column:
     return cond
 
 
+# Bare non-finite numbers, which the tick decoder accepts but the Variant parser does not.
+_NON_FINITE = r"([:,\[]\s*)-?(?:NaN|Infinity)(?=\s*[,}\]])"
+
+
 def looks_like_object_text(text: Column) -> Column:
-    """Cheap screen for text that can hold exactly one JSON object: valid UTF-8
-    that ends, after white space, with a closing brace. Text after a complete
-    object is thereby refused, which the JSON reader itself would ignore."""
-    return F.is_valid_utf8(text) & text.rlike(r"\}\s*$")
+    """Screen for text that can hold exactly one JSON object: valid UTF-8 that
+    ends, after white space, with a closing brace. Text after a complete
+    object is thereby refused, which the JSON reader itself would ignore.
+
+    Two objects written back to back (``}`` then ``{``) also end with a brace;
+    only text with that pattern, rare in a log, is parsed strictly as well
+    (bare ``NaN`` masked), so the common case costs one pattern scan.
+    """
+    closes = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    # Only text with a second opening brace can hold a second object; a flat tick has one.
+    glued = F.when(F.locate("{", text, 2) > 0, text.rlike(r"\}\s*\{")).otherwise(F.lit(False))
+    one_value = parse_single_json(F.regexp_replace(text, _NON_FINITE, "$10")).isNotNull()
+    return F.when(F.is_valid_utf8(text) & closes, F.when(glued, one_value).otherwise(F.lit(True))).otherwise(
+        F.lit(False)
+    )
 
 
 def undecodable_object(text: Column) -> Column:
