@@ -65,6 +65,7 @@ def _brute_gaps(rows, gap):
 
 
 def test_gaps_match_brute_force_on_random_times(spark):
+    # made-up tick times for the test, many on exact multiples of the gap
     rng = random.Random(7)
     gap = 900_000
     rows = []

@@ -17,6 +17,7 @@ def _url():
 
 
 def _ticks(spark, rows):
+    # made-up ticks for the test: (timestamp, id, price, volume), other fields fixed or null
     full = [(t, i, "1", "S", "N", None, None, None, v, p, None, None, None) for t, i, p, v in rows]
     return spark.createDataFrame(full, ARCHIVE_TICK)
 
