@@ -53,3 +53,19 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     got = [tuple(r) for r in job(spark, folder).collect()]
     rows_equal(got, duckdb_rows(folder, sql))
+
+
+ZONED = [c for c in CASES if c[0].__name__ in (
+    "asset_stats_by_day", "asset_stats_by_hour", "archive_window_stats_6h", "rejection_summary", "feed_topic_volume",
+    "archive_feed_reconciliation", "live_window_stats", "response_latency")]
+
+
+@pytest.mark.parametrize("job,sql", ZONED, ids=[c[0].__name__ for c in ZONED])
+def test_days_and_hours_do_not_follow_the_session_zone(spark, smoke_folder, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = [tuple(r) for r in job(spark, smoke_folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    rows_equal(got, duckdb_rows(smoke_folder, sql))
