@@ -138,3 +138,14 @@ def test_a_table_kept_as_a_folder_streams_all_its_files(spark, smoke_folder):
     log.repartition(3).write.parquet(f"{root}/feed_log.parquet")
     expected = log.where("topic NOT IN ('topic1', 'topic2', 'topic3')").count()
     assert archive.archive_ticks(spark, root).count() == expected
+
+
+def test_streamed_ingest_and_split_feed_equal_the_batch_jobs(spark, folder):
+    from tickline.plans import lists, responses
+    from tickline.streaming import ingest
+
+    def rows(df):
+        return sorted((r.request_id, r.topic, bytes(r.value)) for r in df.collect())
+
+    assert rows(ingest.ingest_asset_responses_stream(spark, folder)) == rows(responses.ingest_asset_responses(spark, folder))
+    assert rows(ingest.split_feed_stream(spark, folder)) == rows(lists.split_feed(spark, folder))
