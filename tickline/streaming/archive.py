@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickline.operators.decode import decode_legacy, decode_ticks
-from tickline.schemas import ARCHIVE_COLUMNS, ARCHIVE_TICK, LEGACY_COLUMNS
+from tickline.schemas import ARCHIVE_COLUMNS, ARCHIVE_TICK, FEED_LOG, LEGACY_COLUMNS
 from tickline.session import run_dir
 from tickline.sources.jdbc import jdbc_append_stream
 from tickline.sources.log import topic_source
@@ -28,6 +29,8 @@ from tickline.sources.sinks import parquet_append_sink, start, table_exists
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 POSITION = ("topic", "partition", "offset")
+# Schema of a log position, so stored positions are read without inferring a schema per batch.
+POSITION_SCHEMA = StructType([FEED_LOG[c] for c in POSITION])
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def merge_positions(batch: DataFrame, table: str) -> None:
         )
         if not ranges:
             return
-        stored = spark.read.parquet(table).where(_position_ranges_filter(ranges)).select(*POSITION)
+        stored = spark.read.schema(POSITION_SCHEMA).parquet(table).where(_position_ranges_filter(ranges))
         fresh = fresh.join(stored, list(POSITION), "left_anti")
     fresh.sortWithinPartitions(*POSITION).write.mode("append").parquet(table)
 
