@@ -80,7 +80,7 @@ def cmd_live_stats(args):
     spark = _session("live-stats")
     messages = _messages(spark, args)
     if args.table:
-        q = live_stats.start_table(messages, args.table, args.mode, _trigger(args))
+        q = live_stats.start_table(messages, args.table, args.mode, _trigger(args), checkpoint=args.checkpoint)
     else:
         q = live_stats.start_console(messages, args.mode, _checkpoint(spark, args, "live-stats"), _trigger(args))
     q.awaitTermination()

@@ -100,10 +100,11 @@ def start_console(messages: DataFrame, mode: str = "complete", checkpoint: str |
 
 
 def start_table(messages: DataFrame, folder: str, mode: str = "complete", trigger: dict | None = None,
-                epoch_seconds: bool = False) -> StreamingQuery:
-    """Keep the statistics in Parquet under ``folder``, checkpointed in ``folder/checkpoint``."""
+                epoch_seconds: bool = False, checkpoint: str | None = None) -> StreamingQuery:
+    """Keep the statistics in Parquet under ``folder``, checkpointed in
+    ``checkpoint`` (``folder/checkpoint`` when not given)."""
     frame = window_stats_stream_epoch_seconds(messages) if epoch_seconds else window_stats_stream(messages)
-    checkpoint = f"{folder}/checkpoint"
+    checkpoint = checkpoint or f"{folder}/checkpoint"
     if mode == "complete":
         return snapshot_sink(frame, f"{folder}/table", checkpoint, trigger)
     if mode == "update":
