@@ -38,3 +38,24 @@ def test_stream_archive_runs_to_end(spark, smoke_folder):
     assert spark.read.parquet(f"{out}/t").count() == expected.count()
     cli.main(["corrupt-messages", "--log", log, "--target", f"{out}/bad"])
     assert set(spark.read.parquet(f"{out}/bad").columns) >= {"topic", "partition", "offset", "value", "reason"}
+
+
+def test_stream_commands_run_to_end(spark, smoke_folder):
+    import shutil
+
+    from tickline.plans import lists
+
+    out = tempfile.mkdtemp(prefix="cli-streams-")
+    folders = {}
+    for table in ("asset_responses", "list_responses", "feed_log"):
+        folders[table] = tempfile.mkdtemp(prefix="input-", dir=out)
+        shutil.copy(f"{smoke_folder}/{table}.parquet", folders[table])
+    cli.main(["ingest-stream", "--responses", folders["asset_responses"], "--log", f"{out}/log",
+              "--quarantine", f"{out}/q", "--checkpoint", f"{out}/c1", "--available-now"])
+    assert spark.read.parquet(f"{out}/log").count() == responses.ingest_asset_responses(spark, smoke_folder).count()
+    cli.main(["split-feed-stream", "--responses", folders["list_responses"], "--log", f"{out}/split",
+              "--quarantine", f"{out}/q2", "--checkpoint", f"{out}/c2", "--available-now"])
+    assert spark.read.parquet(f"{out}/split").count() == lists.split_feed(spark, smoke_folder).count()
+    cli.main(["live-stats", "--log", folders["feed_log"], "--table", f"{out}/live", "--mode", "update",
+              "--available-now"])
+    assert spark.read.parquet(f"{out}/live/updates").count() > 0
