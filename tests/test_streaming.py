@@ -149,3 +149,28 @@ def test_streamed_ingest_and_split_feed_equal_the_batch_jobs(spark, folder):
 
     assert rows(ingest.ingest_asset_responses_stream(spark, folder)) == rows(responses.ingest_asset_responses(spark, folder))
     assert rows(ingest.split_feed_stream(spark, folder)) == rows(lists.split_feed(spark, folder))
+
+
+def test_ingest_resumes_after_restart_publishing_each_response_once(spark, smoke_folder):
+    from tickline.operators import responses as resp
+    from tickline.schemas import ASSET_RESPONSES
+    from tickline.streaming import ingest
+
+    src = tempfile.mkdtemp(prefix="ingest-src-")
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    all_rows = spark.read.schema(ASSET_RESPONSES).parquet(f"{smoke_folder}/asset_responses.parquet")
+    cut = "fetched_at < TIMESTAMP '2025-04-15 00:00:00+00:00'"
+    first, second = all_rows.where(cut), all_rows.where(f"NOT ({cut})")
+    first.coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = stream_folder(spark, src, ASSET_RESPONSES)
+        run_to_end(ingest.start_ingest(stream, f"{out}/log", f"{out}/q", f"{out}/c", AVAILABLE_NOW))
+
+    run()
+    time.sleep(1.1)
+    second.coalesce(1).write.mode("append").parquet(src)
+    run()
+    published = sorted(r.request_id for r in spark.read.parquet(f"{out}/log").collect())
+    expected = sorted(r.request_id for r in resp.tick_messages(resp.classify_responses(all_rows)).collect())
+    assert published == expected
