@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from tickline.operators import stats
 from tickline.plans import cli, history, responses
 
 
@@ -59,3 +60,24 @@ def test_stream_commands_run_to_end(spark, smoke_folder):
     cli.main(["live-stats", "--log", folders["feed_log"], "--table", f"{out}/live", "--mode", "update",
               "--available-now"])
     assert spark.read.parquet(f"{out}/live/updates").count() > 0
+
+
+def test_trailing_report_over_jdbc(spark, smoke_folder):
+    import json
+    import uuid
+
+    from tickline.sources.jdbc import jdbc_append, jdbc_scan
+
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ticks = history.history(spark, smoke_folder).select("timestamp", "id", "priceUsd", "volumeUsd24Hr")
+    # Derby has no NaN; the rare NaN price is left out of the database copy
+    jdbc_append(ticks.where("id IS NOT NULL AND NOT isnan(priceUsd)"), url, "crypto_assets", props)
+    as_of = history.default_as_of(ticks)
+    cli.main(["trailing-report", "--jdbc-url", url, "--jdbc-properties", json.dumps(props), "--source", "crypto_assets",
+              "--target", "price_analysis_results", "--as-of", str(as_of), "--lookback-ms", "86400000",
+              "--partitions", "4"])
+    got = jdbc_scan(spark, url, "price_analysis_results", props).count()
+    kept = ticks.where("id IS NOT NULL AND NOT isnan(priceUsd)")
+    want = stats.trailing_report(kept, as_of, 86_400_000).count()
+    assert got == want > 0

@@ -44,3 +44,15 @@ def test_report_table_exists_empty_when_nothing_in_range(spark):
     report = stats.trailing_report(jdbc_scan(spark, url, "crypto_assets", DRIVER), T0 - 10 * 900_000, 900_000)
     jdbc_overwrite(report, url, "price_analysis_results", DRIVER)
     assert jdbc_scan(spark, url, "price_analysis_results", DRIVER).count() == 0
+
+
+def test_nan_needs_nan_to_null(spark):
+    import pytest
+
+    url = _url()
+    df = _ticks(spark, [(T0, "a", float("nan"), 1.0), (T0, "a", 2.0, 1.0)])
+    with pytest.raises(Exception):
+        jdbc_append(df, url, "crypto_assets", DRIVER)
+    jdbc_append(df, url, "crypto_assets_nulls", DRIVER, nan_to_null=True)
+    prices = sorted((r.priceUsd is None, r.priceUsd) for r in jdbc_scan(spark, url, "crypto_assets_nulls", DRIVER).collect())
+    assert prices == [(False, 2.0), (True, None)]

@@ -97,7 +97,7 @@ def cmd_archive(args):
         q = archive.start_position_merge(messages, args.table, args.checkpoint, _trigger(args))
     elif args.jdbc_url:
         q = archive.start_archive_jdbc(messages, args.jdbc_url, args.table, args.checkpoint, _jdbc_props(args),
-                                       _trigger(args))
+                                       _trigger(args), args.nan_to_null)
     else:
         q = archive.start_archive(messages, args.table, args.checkpoint, _trigger(args))
     q.awaitTermination()
@@ -113,7 +113,7 @@ def cmd_trailing_report(args):
         ticks = spark.read.schema(ARCHIVE_TICK).parquet(args.source)
     report = stats.trailing_report(ticks, as_of, args.lookback_ms)
     if args.jdbc_url:
-        jdbc_overwrite(report, args.jdbc_url, args.target, _jdbc_props(args))
+        jdbc_overwrite(report, args.jdbc_url, args.target, _jdbc_props(args), args.nan_to_null)
     else:
         report.write.mode("errorifexists").parquet(f"{args.target}/as_of={as_of}")
 
@@ -165,6 +165,7 @@ def main(argv=None) -> None:
     p.add_argument("--topics", help="comma-separated topics; default every tick topic")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-properties", help="JSON object of JDBC options such as user")
+    p.add_argument("--nan-to-null", action="store_true", help="store NaN as null in databases without NaN")
     p.add_argument("--by-position", action="store_true", help="merge on (topic, partition, offset)")
     p.add_argument("--legacy", action="store_true", help="topic1 raw assets in the legacy schema")
     p.add_argument("--literal", action="store_true", help="with --legacy, decode names literally")
@@ -180,6 +181,7 @@ def main(argv=None) -> None:
     p.add_argument("--partitions", type=int, default=1, help="parallel JDBC reads over the report's range")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-properties")
+    p.add_argument("--nan-to-null", action="store_true", help="store NaN as null in databases without NaN")
     p.set_defaults(fn=cmd_trailing_report)
 
     p = sub.add_parser("dedup-archive")

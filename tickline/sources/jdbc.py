@@ -7,7 +7,25 @@ many tasks at once; writes append micro-batches or replace the report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DoubleType, FloatType
+
+
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """``df`` with NaN in floating-point columns replaced by null.
+
+    Databases such as MySQL and Derby have no NaN and refuse the whole insert
+    of a row holding one. Storing null instead changes the statistics (a NaN
+    price makes the mean NaN, a null one is skipped), so writers only do it
+    when asked.
+    """
+    cols = [
+        F.when(F.isnan(F.col(f.name)), F.lit(None).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 def jdbc_scan(
@@ -36,16 +54,20 @@ def jdbc_scan(
     return reader.load()
 
 
-def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                   nan_to_null: bool = False) -> None:
     """Replace ``table`` with ``df``; an empty result leaves an existing, empty table."""
+    df = nan_as_null(df) if nan_to_null else df
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite")
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
 
 
-def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                nan_to_null: bool = False) -> None:
     """Append the rows of ``df`` to ``table``, creating it when missing."""
+    df = nan_as_null(df) if nan_to_null else df
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
@@ -59,15 +81,17 @@ def jdbc_append_stream(
     checkpoint: str,
     properties: dict | None = None,
     trigger: dict | None = None,
+    nan_to_null: bool = False,
 ) -> StreamingQuery:
     """Append every micro-batch of ``stream`` to ``table``.
 
     Delivery is at least once: a batch retried after a failure may be
-    inserted twice, and rows are never deduplicated on the way.
+    inserted twice, and rows are never deduplicated on the way. See
+    :func:`nan_as_null` for ``nan_to_null``.
     """
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        jdbc_append(batch, url, table, properties)
+        jdbc_append(batch, url, table, properties, nan_to_null)
 
     writer: DataStreamWriter = (
         stream.writeStream.outputMode("append").foreachBatch(append_batch).option("checkpointLocation", checkpoint)

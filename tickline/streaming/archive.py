@@ -44,9 +44,13 @@ def start_archive(messages: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def start_archive_jdbc(messages: DataFrame, url: str, table: str, checkpoint: str,
-                       properties: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Append every decoded tick message to the SQL table ``table`` over JDBC."""
-    return jdbc_append_stream(archive_rows(messages), url, table, checkpoint, properties, trigger)
+                       properties: dict | None = None, trigger: dict | None = None,
+                       nan_to_null: bool = False) -> StreamingQuery:
+    """Append every decoded tick message to the SQL table ``table`` over JDBC.
+
+    Databases without NaN refuse a NaN price; ``nan_to_null`` stores null instead.
+    """
+    return jdbc_append_stream(archive_rows(messages), url, table, checkpoint, properties, trigger, nan_to_null)
 
 
 def _position_ranges_filter(ranges) -> Column:
