@@ -9,8 +9,9 @@ darts per text are needed, since only those before a common deadline are
 thrown, and the deadline comes earlier for longer texts.
 
 Texts that agree in all rows of a band are candidates. Each bucket of
-candidates is compared with its most connected text; those unlike it form a
-smaller bucket and are compared again, until no bucket is left. So no pairs
+candidates is compared with its most connected text, which settles most of
+them. Those unlike it are compared with each other in blocks, and a block
+gives back only the links that hold its similar texts together. So no pairs
 within a bucket are listed, and none of its texts is left out.
 """
 
@@ -31,6 +32,8 @@ from tickline.sources.tables import read_table
 SHINGLE = 5
 #: At a similarity of 0.8, all of 36 bands of 6 rows differ for 2 pairs in 100,000.
 BANDS, ROWS = 36, 6
+#: Texts of a bucket that are compared with each other at a time.
+BLOCK = 512
 
 
 def occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -116,6 +119,33 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.select("node", "pivot", "text", "pivot_text").mapInArrow(compare, "node long, pivot long, similarity double")
 
 
+def linked_in_block(block: pa.Table, least: float) -> pa.Table:
+    """Links that join the similar texts of one block (``node``, ``text``): each text to the smallest node it is joined to."""
+    nodes = block.column("node").to_numpy()
+    runs, counts = runs_of(*WordHasher().hashes(block.column("text").to_pylist()), SHINGLE)
+    cells = np.concatenate([occurrences(part) for part in np.split(runs, np.cumsum(counts)[:-1])])
+    owner = np.repeat(np.arange(len(nodes)), counts)
+    _, cell, uses = np.unique(cells, return_inverse=True, return_counts=True)
+    common = np.cumsum(uses > 1) - 1
+    owner, cell = owner[uses[cell] > 1], common[cell[uses[cell] > 1]]
+    shared = np.zeros((len(nodes), len(nodes)), np.float32)
+    order = np.argsort(cell, kind="stable")
+    owner, cell = owner[order], cell[order]
+    for first in range(0, int(cell[-1]) + 1 if len(cell) else 0, 4096):
+        a, b = np.searchsorted(cell, [first, first + 4096])
+        holds = np.zeros((len(nodes), 4096), np.float32)
+        holds[owner[a:b], cell[a:b] - first] = 1
+        shared += holds @ holds.T
+    alike = shared >= least * (counts[:, None] + counts[None, :] - shared)
+    np.fill_diagonal(alike, True)
+    lowest, before = nodes, None
+    while before is None or (lowest != before).any():
+        before = lowest
+        lowest = np.where(alike, lowest[None, :], np.iinfo(np.int64).max).min(1)
+    joined = lowest != nodes
+    return pa.table({"node": nodes[joined], "pivot": lowest[joined]})
+
+
 def similar_links(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node`` and ``pivot`` of texts alike by ``least`` or more, among those that share a band key (``node``, ``key``)."""
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -124,21 +154,20 @@ def similar_links(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     wanted = texts.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     wanted = stored(wanted, "bucket-texts")
-    waiting = shared.join(company, "node").select("key", "node", "company")
-    links = None
-    while True:
-        pivots = waiting.groupBy("key").agg(F.max(F.struct("company", "node")).alias("top"), F.count("*").alias("n"))
-        pivots = pivots.where("n > 1").select("key", F.col("top.node").alias("pivot"))
-        compared = stored(waiting.join(pivots, "key").where("node != pivot"), "compared")
-        if compared.isEmpty():
-            return links if links is not None else compared.select("node", "pivot")
-        pairs = compared.select("node", "pivot").distinct().join(wanted, "node")
-        pairs = pairs.join(wanted.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        judged = stored(with_similarity(pairs), "similarities")
-        found = judged.where(F.col("similarity") >= least).select("node", "pivot")
-        links = found if links is None else links.union(found)
-        unlike = judged.where(F.col("similarity") < least).select("node", "pivot")
-        waiting = compared.join(unlike, ["node", "pivot"], "left_semi").select("key", "node", "company")
+    met = shared.join(company, "node")
+    pivots = met.groupBy("key").agg(F.max(F.struct("company", "node")).alias("top")).select("key", F.col("top.node").alias("pivot"))
+    met = stored(met.join(pivots, "key").where("node != pivot").select("key", "node", "pivot"), "compared")
+    pairs = met.select("node", "pivot").distinct().join(wanted, "node")
+    pairs = pairs.join(wanted.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    judged = stored(with_similarity(pairs), "similarities")
+    # Texts unlike their pivot are compared with each other, every two of them in some block of bounded size.
+    unlike = met.join(judged.where(F.col("similarity") < least), ["node", "pivot"], "left_semi").select("key", "node")
+    parts = unlike.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    rows = unlike.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = rows.join(wanted, "node").select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "text")
+    linked = blocks.groupBy("key", "low", "high").applyInArrow(lambda block: linked_in_block(block, least), "node long, pivot long")
+    return judged.where(F.col("similarity") >= least).select("node", "pivot").union(linked)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,

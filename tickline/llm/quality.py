@@ -41,11 +41,11 @@ def gram_shares(text: str | None) -> np.ndarray:
     return (counts / max(1, counts.sum())).astype("<f4")
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.05, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds that maximise the likelihood of ``grades`` (0 to K - 1), by Adam."""
     levels = int(grades.max())
-    scale = 1 / (x.std(0) + 1e-4)
-    x = x * scale
+    scale = 1 / (x.std(0) + np.float32(1e-4))
+    x = x * scale  # stays in single precision
     above = np.array([np.clip((grades > k).mean(), 1e-3, 1 - 1e-3) for k in range(levels)])
     start = np.log((1 - above) / above)
     # The first threshold, then the logarithms of the steps up to the next ones, keep the order.
@@ -55,7 +55,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
     for step in range(1, steps + 1):
         weights, gaps = values[:width], np.exp(values[width + 1:])
         thresholds = values[width] + np.concatenate([[0], np.cumsum(gaps)])
-        over = 1 / (1 + np.exp(np.clip(thresholds[None] - (x @ weights)[:, None], -30, 30)))  # chance of a grade above k
+        over = 1 / (1 + np.exp(np.clip(thresholds[None] - (x @ weights.astype(x.dtype))[:, None], -30, 30)))  # chance of a grade above k
         edges = np.column_stack([np.ones(n), over, np.zeros(n)])
         slopes = edges * (1 - edges)
         rows = np.arange(n)
@@ -65,7 +65,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
         by_threshold[rows, grades] += slopes[rows, grades] / chance / n
         by_threshold[rows, grades + 1] -= slopes[rows, grades + 1] / chance / n
         each = by_threshold[:, 1:-1].sum(0)
-        slope = np.concatenate([x.T @ by_score + ridge * weights, [each.sum()], np.cumsum(each[::-1])[::-1][1:] * gaps])
+        slope = np.concatenate([x.T @ by_score.astype(x.dtype) + ridge * weights, [each.sum()], np.cumsum(each[::-1])[::-1][1:] * gaps])
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope ** 2
         values -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
