@@ -136,13 +136,13 @@ def looks_like_object_text(text: Column) -> Column:
     ends, after white space, with a closing brace. Text after a complete
     object is thereby refused, which the JSON reader itself would ignore.
 
-    Two objects written back to back (``}`` then ``{``) also end with a brace;
-    only text with that pattern, rare in a log, is parsed strictly as well
-    (bare ``NaN`` masked), so the common case costs one pattern scan.
+    Text after the object can end with a brace too. A flat tick has its only
+    closing brace at the end; text with an earlier one, rare in a log, is
+    parsed strictly as well (bare ``NaN`` masked).
     """
-    closes = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
-    # Only text with a second opening brace can hold a second object; a flat tick has one.
-    glued = F.when(F.locate("{", text, 2) > 0, text.rlike(r"\}\s*\{")).otherwise(F.lit(False))
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    closes = F.endswith(trimmed, F.lit("}"))
+    glued = F.instr(trimmed, "}") < F.length(trimmed)
     one_value = parse_single_json(F.regexp_replace(text, _NON_FINITE, "$10")).isNotNull()
     return F.when(F.is_valid_utf8(text) & closes, F.when(glued, one_value).otherwise(F.lit(True))).otherwise(
         F.lit(False)
@@ -161,6 +161,6 @@ def undecodable_object(text: Column) -> Column:
     probe = F.from_json(
         text,
         "_corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record"},
+        {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
     )
     return ~looks_like_object_text(text) | probe.isNull() | probe["_corrupt_record"].isNotNull()

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_MINUTE = 60_000
+# Timestamps are longs of microseconds.
+MAX_MICROSECONDS = 2**63 - 1
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 US_PER_HOUR = 3_600_000_000
@@ -37,28 +39,31 @@ def floor_to(value: Column, step: int) -> Column:
 
 
 def event_time(epoch: Column, epoch_unit: str = "ms") -> Column:
-    """Event-time timestamp of an epoch long in milliseconds (``"ms"``) or seconds (``"s"``)."""
+    """Event-time timestamp of an epoch long in milliseconds (``"ms"``) or seconds (``"s"``).
+
+    Null when the time is out of a timestamp's range, as nanoseconds taken for milliseconds are.
+    """
     if epoch_unit == "ms":
-        return F.timestamp_millis(epoch)
+        return F.timestamp_millis(F.when(F.abs(epoch) <= MAX_MICROSECONDS // 1000, epoch))
     if epoch_unit == "s":
-        return F.timestamp_seconds(epoch)
+        return F.timestamp_seconds(F.when(F.abs(epoch) <= MAX_MICROSECONDS // 1_000_000, epoch))
     raise ValueError(f"epoch_unit must be 'ms' or 's', not {epoch_unit!r}")
 
 
 def utc_day_of_ms(epoch_ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date((floor_to(epoch_ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date((floor_to(epoch_ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def utc_hour_of_ms(epoch_ms: Column) -> Column:
     """Start of the UTC hour holding epoch milliseconds, as a timestamp."""
-    return F.timestamp_millis(floor_to(epoch_ms, MS_PER_HOUR))
+    return event_time(floor_to(epoch_ms, MS_PER_HOUR))
 
 
 def utc_day_of_timestamp(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     us = F.unix_micros(ts)
-    return F.date_from_unix_date((floor_to(us, US_PER_DAY) / F.lit(US_PER_DAY)).cast("int"))
+    return F.date_from_unix_date((floor_to(us, US_PER_DAY) / F.lit(US_PER_DAY)).try_cast("int"))
 
 
 def utc_hour_of_timestamp(ts: Column) -> Column:

@@ -29,7 +29,7 @@ def message_text(value: Column) -> Column:
 def decode_struct(value: Column, schema: StructType) -> Column:
     """The message decoded against ``schema``; null unless it can hold one JSON object."""
     text = message_text(value)
-    return F.when(looks_like_object_text(text), F.from_json(text, schema))
+    return F.when(looks_like_object_text(text), F.from_json(text, schema, {"allowSingleQuotes": "false"}))
 
 
 def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=(),

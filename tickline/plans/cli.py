@@ -45,8 +45,11 @@ def _trigger(args):
 
 
 def _checkpoint(spark, args, job: str) -> str:
-    """The given checkpoint, or a new one under the shared work folder (never a machine-local temp folder)."""
-    return args.checkpoint or f"{run_dir(spark, job)}/checkpoint"
+    """The given checkpoint, or one beside the job's output, so that a later run goes on where this one ended."""
+    output = getattr(args, "log", None) or getattr(args, "table", None)
+    if args.checkpoint or (output and not getattr(args, "jdbc_url", None)):
+        return args.checkpoint or f"{output.rstrip('/')}-checkpoint"
+    return f"{run_dir(spark, job)}/checkpoint"
 
 
 def _jdbc_props(args) -> dict:

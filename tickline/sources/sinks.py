@@ -11,6 +11,24 @@ from pyspark.sql.types import StructType
 from tickline.session import run_dir
 
 
+def require_own_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Refuse a new checkpoint for an ``output`` folder that an earlier stream has written.
+
+    Batch numbers would start at 0 again, and batches of numbers already there
+    would be skipped or would replace the earlier ones.
+    """
+    if not path_exists(spark, f"{checkpoint}/metadata") and path_exists(spark, output):
+        raise ValueError(f"{output} was written from another checkpoint than {checkpoint}: go on from that one, or write to a new folder")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file, or a folder with files, at ``path``."""
+    try:
+        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").head(1))
+    except AnalysisException:
+        return False
+
+
 def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a stream writer with a checkpoint folder and an optional trigger."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -40,6 +58,7 @@ def parquet_append_sink(stream: DataFrame, path: str, checkpoint: str, trigger:
                         partition_by: tuple = ()) -> StreamingQuery:
     """Append micro-batches to a Parquet table. The file sink commits each
     batch through its metadata log, so a restart neither loses nor repeats rows."""
+    require_own_checkpoint(stream.sparkSession, path, checkpoint)
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -57,6 +76,7 @@ def snapshot_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     def record(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
+    require_own_checkpoint(stream.sparkSession, path, checkpoint)
     return start(stream.writeStream.outputMode("complete").foreachBatch(record), checkpoint, trigger)
 
 
@@ -84,6 +104,7 @@ def update_log_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict
     def record(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
+    require_own_checkpoint(stream.sparkSession, path, checkpoint)
     return start(stream.writeStream.outputMode("update").foreachBatch(record), checkpoint, trigger)
 
 

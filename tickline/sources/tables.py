@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES, SPOT_RESPONSES
 
+# Streams read files however old they are; by default Spark skips those a week older than the newest.
+ANY_AGE = "36500d"
 # Schemas of the captured responses, by kind of request.
 RESPONSE_SCHEMAS = {"asset": ASSET_RESPONSES, "list": LIST_RESPONSES, "spot": SPOT_RESPONSES}
 
@@ -52,7 +54,7 @@ def stream_table(
     path = table_path(root, name)
     if not is_single_file(spark, path, schema):
         return stream_folder(spark, path, schema, max_files_per_trigger)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
@@ -60,7 +62,7 @@ def stream_table(
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of every Parquet file in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

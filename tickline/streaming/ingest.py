@@ -21,7 +21,7 @@ from tickline.operators import responses as resp
 from tickline.schemas import ASSET_RESPONSES, LIST_RESPONSES
 from tickline.sources.log import kafka_sink, log_layout
 from tickline.session import run_dir
-from tickline.sources.sinks import latest_snapshot, snapshot_sink, start, table_exists
+from tickline.sources.sinks import latest_snapshot, require_own_checkpoint, snapshot_sink, start, table_exists
 from tickline.sources.tables import stream_table
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
@@ -48,6 +48,9 @@ def start_ingest(responses: DataFrame, log: str | None, quarantine: str, checkpo
     Parquet log ``log`` or, with ``kafka_bootstrap``, to Kafka (at least once)."""
     publish = _publish_batches(log, quarantine, resp.classify_responses, resp.tick_messages, resp.rejected_responses,
                                kafka_bootstrap)
+    for folder in (None if kafka_bootstrap else log, quarantine):
+        if folder:
+            require_own_checkpoint(responses.sparkSession, folder, checkpoint)
     return start(responses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
@@ -57,6 +60,9 @@ def start_split_feed(responses: DataFrame, log: str | None, quarantine: str, che
     Parquet log ``log`` or, with ``kafka_bootstrap``, to Kafka."""
     publish = _publish_batches(log, quarantine, lists.classify_lists, lists.split_feed, lists.rejected_lists,
                                kafka_bootstrap)
+    for folder in (None if kafka_bootstrap else log, quarantine):
+        if folder:
+            require_own_checkpoint(responses.sparkSession, folder, checkpoint)
     return start(responses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
