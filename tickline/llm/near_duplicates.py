@@ -5,14 +5,14 @@ occurrences. Every shingle throws hashed darts into a region as wide as its
 weight; the darts arrive at random times, the same for equal shingles in all
 texts. A signature keeps the earliest dart of each coordinate. Two texts agree
 in a coordinate with a chance equal to their weighted Jaccard similarity. Few
-darts per text are needed, since only those before a common deadline are
-thrown, and the deadline comes earlier for longer texts.
+darts per text are needed: the longer a text, the sooner all coordinates have one.
 
 Texts that agree in all rows of a band are candidates. Each bucket of
-candidates is compared with its most connected text, which settles most of
-them. Those unlike it are compared with each other in blocks, and a block
-gives back only the links that hold its similar texts together. So no pairs
-within a bucket are listed, and none of its texts is left out.
+candidates is compared with its most connected text, which joins most of them
+into components. Only texts of a bucket that are still in different components
+are then compared with each other, in blocks, and a block gives back only the
+links that hold its similar texts together. So no pairs within a bucket are
+listed, and every two of its texts are compared or joined already.
 """
 
 from __future__ import annotations
@@ -32,53 +32,71 @@ from tickline.sources.tables import read_table
 SHINGLE = 5
 #: At a similarity of 0.8, all of 36 bands of 6 rows differ for 2 pairs in 100,000.
 BANDS, ROWS = 36, 6
-#: Texts of a bucket that are compared with each other at a time.
-BLOCK = 512
-
-
-def occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle with its number of earlier occurrences mixed in: the unit cells of its region."""
-    order = np.argsort(shingles, kind="stable")
-    ranked = shingles[order]
-    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
+#: Chances of at most 0, 1, 2, ... darts of a cell in a unit of time, one being the mean.
+DARTS_BELOW = np.exp(-1) * np.cumsum(1 / np.cumprod(np.append(1.0, np.arange(1, 16))))
+#: Texts of a bucket that are compared with each other at a time, and their bytes.
+BLOCK, BLOCK_BYTES = 512, 16_000_000
+
+
+def occurrences(shingles: np.ndarray, owner: np.ndarray | None = None) -> np.ndarray:
+    """Each shingle with its number of earlier occurrences in its text (``owner``) mixed in: the unit cells of its region."""
+    owner = np.zeros(len(shingles), np.int64) if owner is None else owner
+    order = np.lexsort((shingles, owner))
+    ranked, text = shingles[order], owner[order]
+    new = np.ones(len(ranked), bool)
+    new[1:] = (ranked[1:] != ranked[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
     nth = np.arange(len(ranked)) - np.repeat(first, np.diff(np.append(first, len(ranked))))
     out = np.empty_like(ranked)
     out[order] = mixed(ranked + mixed(nth.astype(np.uint64)))
     return out
 
 
-def dart_signature(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart of each of ``size`` coordinates over a bag of shingles that is not empty."""
-    cells = occurrences(shingles)
-    deadline = (np.log(size) + 2) * size / len(cells)  # on average, darts per cell before it
-    while True:
-        earliest = np.full(size, np.inf)
-        darts = np.zeros(size, np.uint64)
-        state, time = cells, np.zeros(len(cells))
-        while len(state):
-            state = mixed(state + np.uint64(0x9E3779B97F4A7C15))
-            time = time - np.log((state >> np.uint64(11)).astype(float) * 2.0 ** -53 + 2.0 ** -54)
-            inside = time < deadline
-            state, time = state[inside], time[inside]
-            place = (mixed(state) % np.uint64(size)).astype(np.int64)
-            order = np.argsort(-time)  # the earliest is written last
-            place, when, dart = place[order], time[order], state[order]
-            best = np.full(size, np.inf)
-            best[place] = when
-            drawn = np.zeros(size, np.uint64)
-            drawn[place] = dart
-            better = best < earliest
-            earliest[better], darts[better] = best[better], drawn[better]
-        if np.isfinite(earliest).all():
-            return darts
-        deadline *= 2
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` copies of every ``i``: ``i``, and the number of the copy from 0."""
+    which = np.repeat(np.arange(len(counts)), counts)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def uniform(hashes: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1 drawn by hashes."""
+    return (hashes >> np.uint64(11)).astype(float) * 2.0 ** -53
+
+
+def dart_signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The earliest dart of each of ``size`` coordinates for every bag of shingles; zeros for empty bags.
+
+    In every unit of time a cell throws a Poisson number of darts, each at a
+    hashed coordinate and moment. The units are gone through until each
+    coordinate of a bag has a dart.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    cells = occurrences(shingles, owner)
+    until = np.ceil((np.log(size) + 2) * size / np.maximum(counts, 1)).astype(np.int64)
+    since = np.zeros_like(until)
+    signatures, missing = np.zeros((len(counts), size), np.uint64), counts > 0
+    while missing.any():
+        units = np.where(missing, until - since, 0)
+        cell, unit = spread(units[owner])
+        unit += since[owner[cell]]
+        thrown = mixed(cells[cell] + mixed(unit.astype(np.uint64) + np.uint64(1)))
+        source, nth = spread(np.searchsorted(DARTS_BELOW, uniform(thrown), side="right"))
+        dart = mixed(thrown[source] + mixed(nth.astype(np.uint64) + np.uint64(1)))
+        place = owner[cell[source]] * size + (mixed(dart) % np.uint64(size)).astype(np.int64)
+        order = np.argsort(-(unit[source] + uniform(dart)))  # the earliest is written last
+        found = np.zeros(len(counts) * size, np.uint64)
+        found[place[order]] = dart[order]
+        signatures = np.where(signatures == 0, found.reshape(signatures.shape), signatures)
+        missing = (counts > 0) & (signatures == 0).any(1)
+        since, until = until, until * 2
+    return signatures
 
 
 def band_keys(darts: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash per band of a signature."""
-    keys = np.arange(1, bands + 1, dtype=np.uint64)
-    for row in darts.reshape(bands, rows).T:
-        keys = mixed(keys * np.uint64(31) + row)
+    """One hash per band of every signature."""
+    keys = np.arange(1, bands + 1, dtype=np.uint64)[None]
+    for row in range(rows):
+        keys = mixed(keys * np.uint64(31) + darts.reshape(-1, bands, rows)[:, :, row])
     return keys.view(np.int64)
 
 
@@ -88,10 +106,10 @@ def signed_texts(docs: DataFrame, id_col: str, text_col: str, bands: int, rows:
         hasher = WordHasher()
         for batch in batches:
             keys = []
-            for _, texts in batches_of(batch.column(2)):
+            for _, texts in batches_of(batch.column(2), 128):
                 runs, counts = runs_of(*hasher.hashes(texts), SHINGLE)
-                for part in np.split(runs, np.cumsum(counts)[:-1]):
-                    keys.append(band_keys(dart_signature(part, bands * rows), bands, rows) if len(part) else [])
+                signed = band_keys(dart_signatures(runs, counts, bands * rows), bands, rows)
+                keys += [row if count else [] for row, count in zip(signed, counts, strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "node", "keys"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("node"), F.col(text_col).alias("text"))
@@ -146,28 +164,49 @@ def linked_in_block(block: pa.Table, least: float) -> pa.Table:
     return pa.table({"node": nodes[joined], "pivot": lowest[joined]})
 
 
-def similar_links(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``node`` and ``pivot`` of texts alike by ``least`` or more, among those that share a band key (``node``, ``key``)."""
+def open_blocks(shared: DataFrame, joined: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key``, ``low``, ``high`` and ``node``: blocks in which the texts of a bucket that are not joined yet meet.
+
+    Every two texts of a bucket (``key``, ``node``) that belong to different
+    components (``joined``) meet in one block. Texts of the bucket's greatest
+    component do not meet each other, so a large group with few others costs
+    one pass over it. ``wanted`` gives the ``size`` of each text in bytes.
+    """
+    members = shared.where("n > 2").join(joined, "node", "left").join(wanted.select("node", "size"), "node")
+    members = members.select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    sums = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sums = sums.withColumn("parts", F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_BYTES))
+    top = F.max(F.struct("n", "component", "parts"))
+    buckets = sums.groupBy("key").agg(top.alias("top"), F.sum("parts").alias("all"), F.count("*").alias("components")).where("components > 1")
+    buckets = buckets.select("key", F.col("top.component").alias("main"), F.ceil("top.parts").cast("int").alias("main_parts"),
+                             F.ceil(F.greatest(F.col("all") - F.col("top.parts"), F.lit(1e-9))).cast("int").alias("other_parts"))
+    rows = members.join(buckets, "key").withColumn("in_main", F.col("component") == F.col("main"))
+    part = F.when(F.col("in_main"), F.col("other_parts") + F.pmod(F.xxhash64("node"), "main_parts"))
+    rows = rows.withColumn("part", part.otherwise(F.pmod(F.xxhash64("node"), "other_parts")).cast("int"))
+    last = F.col("other_parts") + F.when(F.col("in_main"), 0).otherwise(F.col("main_parts")) - 1
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return rows.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node")
+
+
+def similar_components(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``component`` of texts that links join: those alike by ``least`` or more that share a band key (``node``, ``key``)."""
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(keys.join(sizes, "key"), "buckets")
     # The text with most company in all its buckets is the likeliest source of the others.
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     wanted = texts.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    wanted = stored(wanted, "bucket-texts")
+    wanted = stored(wanted.withColumn("size", F.octet_length("text")), "bucket-texts")
     met = shared.join(company, "node")
     pivots = met.groupBy("key").agg(F.max(F.struct("company", "node")).alias("top")).select("key", F.col("top.node").alias("pivot"))
-    met = stored(met.join(pivots, "key").where("node != pivot").select("key", "node", "pivot"), "compared")
-    pairs = met.select("node", "pivot").distinct().join(wanted, "node")
+    pairs = stored(met.join(pivots, "key").where("node != pivot").select("node", "pivot").distinct(), "compared")
+    pairs = pairs.join(wanted.select("node", "text"), "node")
     pairs = pairs.join(wanted.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    judged = stored(with_similarity(pairs), "similarities")
-    # Texts unlike their pivot are compared with each other, every two of them in some block of bounded size.
-    unlike = met.join(judged.where(F.col("similarity") < least), ["node", "pivot"], "left_semi").select("key", "node")
-    parts = unlike.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    rows = unlike.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = rows.join(wanted, "node").select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "text")
-    linked = blocks.groupBy("key", "low", "high").applyInArrow(lambda block: linked_in_block(block, least), "node long, pivot long")
-    return judged.where(F.col("similarity") >= least).select("node", "pivot").union(linked)
+    joined = stored(components(with_similarity(pairs).where(F.col("similarity") >= least), "node", "pivot"), "joined")
+    # What a pivot has not joined is compared with the rest of its bucket.
+    blocks = open_blocks(shared, joined, wanted).join(wanted.select("node", "text"), "node")
+    linked = blocks.groupBy("key", "low", "high").applyInArrow(
+        lambda block: linked_in_block(block.select(["node", "text"]), least), "node long, pivot long")
+    return components(joined.select("node", F.col("component").alias("pivot")).union(linked), "node", "pivot")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
@@ -185,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Equal texts are one node: their keys are summed up before the shuffle.
     keys = signed.select("node", F.explode("keys").alias("key")).distinct()
     texts = docs.select(F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("node"), F.coalesce(text_col, F.lit("")).alias("text"))
-    joined = components(similar_links(keys, texts, least), "node", "pivot")
+    joined = similar_components(keys, texts, least)
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     nodes = stored(nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
     classes = nodes.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("n").alias("members"))
