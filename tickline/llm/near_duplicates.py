@@ -116,33 +116,39 @@ def signed_texts(docs: DataFrame, id_col: str, text_col: str, bands: int, rows:
     return texts.mapInArrow(sign, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, node long, keys array<long>")
 
 
-def with_similarity(pairs: DataFrame) -> DataFrame:
-    """``node``, ``pivot`` and the exact weighted Jaccard similarity of their shingles, from ``text`` and ``pivot_text``."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, last, held = WordHasher(), None, None
+def with_cells(texts: DataFrame) -> DataFrame:
+    """``node`` and the sorted unit cells of every ``text`` as ``cells``, so that comparing it again needs no new hashing."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            found = []
+            for _, part in batches_of(batch.column(1), 128):
+                found += [np.sort(occurrences(runs_of(*hasher.hashes([text]), SHINGLE)[0])).tobytes() for text in part]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["node", "cells"])
+
+    return texts.select("node", "text").mapInArrow(describe, "node long, cells binary")
 
-        def bag(text: str) -> np.ndarray:
-            return np.sort(occurrences(runs_of(*hasher.hashes([text]), SHINGLE)[0]))
 
+def with_similarity(pairs: DataFrame) -> DataFrame:
+    """``node``, ``pivot`` and the exact weighted Jaccard similarity of their shingles, from ``cells`` and ``pivot_cells``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for pivot, text, other in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
-                if pivot != last:
-                    last, held = pivot, bag(other)
-                own = bag(text)
+            for some, others in zip(batch.column(2), batch.column(3), strict=True):
+                own, held = np.frombuffer(some.as_buffer(), np.uint64), np.frombuffer(others.as_buffer(), np.uint64)
                 shared = len(np.intersect1d(own, held, assume_unique=True))
                 found.append(shared / max(1, len(own) + len(held) - shared))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["node", "pivot", "similarity"])
 
-    return pairs.select("node", "pivot", "text", "pivot_text").mapInArrow(compare, "node long, pivot long, similarity double")
+    return pairs.select("node", "pivot", "cells", "pivot_cells").mapInArrow(compare, "node long, pivot long, similarity double")
 
 
 def linked_in_block(block: pa.Table, least: float) -> pa.Table:
-    """Links that join the similar texts of one block (``node``, ``text``): each text to the smallest node it is joined to."""
+    """Links that join the similar texts of one block (``node``, ``cells``): each text to the smallest node it is joined to."""
     nodes = block.column("node").to_numpy()
-    runs, counts = runs_of(*WordHasher().hashes(block.column("text").to_pylist()), SHINGLE)
-    cells = np.concatenate([occurrences(part) for part in np.split(runs, np.cumsum(counts)[:-1])])
-    owner = np.repeat(np.arange(len(nodes)), counts)
+    bags = [np.frombuffer(bag.as_buffer(), np.uint64) for bag in block.column("cells")]
+    counts = np.array([len(bag) for bag in bags])
+    cells, owner = np.concatenate(bags), np.repeat(np.arange(len(nodes)), counts)
     _, cell, uses = np.unique(cells, return_inverse=True, return_counts=True)
     common = np.cumsum(uses > 1) - 1
     owner, cell = owner[uses[cell] > 1], common[cell[uses[cell] > 1]]
@@ -195,17 +201,17 @@ def similar_components(keys: DataFrame, texts: DataFrame, least: float) -> DataF
     # The text with most company in all its buckets is the likeliest source of the others.
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     wanted = texts.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    wanted = stored(wanted.withColumn("size", F.octet_length("text")), "bucket-texts")
+    wanted = stored(with_cells(wanted).withColumn("size", F.octet_length("cells")), "bucket-texts")
     met = shared.join(company, "node")
     pivots = met.groupBy("key").agg(F.max(F.struct("company", "node")).alias("top")).select("key", F.col("top.node").alias("pivot"))
     pairs = stored(met.join(pivots, "key").where("node != pivot").select("node", "pivot").distinct(), "compared")
-    pairs = pairs.join(wanted.select("node", "text"), "node")
-    pairs = pairs.join(wanted.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    pairs = pairs.join(wanted.select("node", "cells"), "node")
+    pairs = pairs.join(wanted.select(F.col("node").alias("pivot"), F.col("cells").alias("pivot_cells")), "pivot")
     joined = stored(components(with_similarity(pairs).where(F.col("similarity") >= least), "node", "pivot"), "joined")
     # What a pivot has not joined is compared with the rest of its bucket.
-    blocks = open_blocks(shared, joined, wanted).join(wanted.select("node", "text"), "node")
+    blocks = open_blocks(shared, joined, wanted).join(wanted.select("node", "cells"), "node")
     linked = blocks.groupBy("key", "low", "high").applyInArrow(
-        lambda block: linked_in_block(block.select(["node", "text"]), least), "node long, pivot long")
+        lambda block: linked_in_block(block.select(["node", "cells"]), least), "node long, pivot long")
     return components(joined.select("node", F.col("component").alias("pivot")).union(linked), "node", "pivot")
 
 
