@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tick_archive", "feed_log", "asset_responses", "list_responses", "spot_responses")
+TABLES = ("tick_archive", "feed_log", "stream_checkpoints", "asset_responses", "list_responses", "spot_responses")
 
 
 def data_dir() -> Path:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from tickline.operators import stats
 from tickline.plans import cli, history, responses
 
@@ -81,3 +83,25 @@ def test_trailing_report_over_jdbc(spark, smoke_folder):
     kept = ticks.where("id IS NOT NULL AND NOT isnan(priceUsd)")
     want = stats.trailing_report(kept, as_of, 86_400_000).count()
     assert got == want > 0
+
+
+@pytest.mark.parametrize("options", [
+    "ingest-stream --responses r --quarantine q",
+    "ingest --responses r --quarantine q --log l --bootstrap b",
+    "ingest --responses r --quarantine q --bootstrap b",
+    "archive --log l --table t --legacy --jdbc-url u",
+    "archive --log l --table t --by-position --jdbc-url u",
+    "live-stats",
+])
+def test_options_without_effect_are_refused(options):
+    with pytest.raises(SystemExit):
+        cli.main(options.split())
+
+
+def test_live_stats_of_chosen_topics(spark, smoke_folder):
+    out, log = tempfile.mkdtemp(prefix="cli-live-"), tempfile.mkdtemp(prefix="cli-log-")
+    messages = spark.read.parquet(f"{smoke_folder}/feed_log.parquet")
+    messages.write.mode("append").parquet(log)
+    topic = messages.where("topic NOT LIKE 'topic_'").groupBy("topic").count().orderBy("count", "topic").tail(1)[0].topic
+    cli.main(["live-stats", "--log", log, "--topics", topic, "--table", f"{out}/t", "--checkpoint", f"{out}/c", "--available-now"])
+    assert {r.topic for r in spark.read.parquet(f"{out}/t").select("topic").distinct().collect()} == {topic}

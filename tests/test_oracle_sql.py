@@ -45,6 +45,7 @@ CASES = [
     (feed.archive_feed_reconciliation, feed.ARCHIVE_FEED_RECONCILIATION_SQL),
     (feed.feed_topic_volume, feed.FEED_TOPIC_VOLUME_SQL),
     (feed.feed_offset_ranges, feed.FEED_OFFSET_RANGES_SQL),
+    (feed.feed_consumer_lag, feed.FEED_CONSUMER_LAG_SQL),
     (feed.feed_repeated_messages, feed.FEED_REPEATED_MESSAGES_SQL),
 ]
 

@@ -73,3 +73,25 @@ def reconciliation(tick_log: DataFrame, archive: DataFrame) -> DataFrame:
         F.sum("_f").cast("long").alias("feed_ticks"), F.sum("_a").cast("long").alias("archive_rows")
     )
     return counts.withColumn("difference", F.col("archive_rows") - F.col("feed_ticks"))
+
+
+def consumer_lag(checkpoints: DataFrame, log: DataFrame) -> DataFrame:
+    """How far the committed offsets of each stream job trail the end of the log, per topic-partition.
+
+    ``checkpoints`` holds one row per file of the jobs' offset and commit logs.
+    A job's newest batch found in both counts; a job without one has no row.
+    """
+    is_offsets, is_commit = F.col("log") == "offsets", F.col("log") == "commits"
+    batches = checkpoints.groupBy("job", "batch_id").agg(F.max(is_offsets).alias("planned"), F.max(is_commit).alias("finished"))
+    newest = batches.where("planned AND finished").groupBy("job").agg(F.max("batch_id").alias("batch_id"))
+    # The first two lines are the version and the metadata; each of the others is one source.
+    sources = checkpoints.where(is_offsets).join(newest, ["job", "batch_id"]).select(
+        "job", "batch_id", F.explode(F.expr("slice(split(content, '\\n'), 3, 1000000000)")).alias("source"))
+    topics = sources.select("job", "batch_id", F.explode(F.from_json("source", "map<string, map<string, bigint>>")).alias("topic", "next"))
+    offsets = topics.select("job", "batch_id", "topic", F.explode("next").alias("partition", "next"))
+    committed = offsets.groupBy("job", "topic", F.col("partition").cast("int").alias("partition"), "batch_id").agg(
+        F.min("next").alias("committed_offset"))
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    lag = F.greatest(F.coalesce(F.col("end_offset") - F.col("committed_offset"), F.lit(0)), F.lit(0)).cast("long")
+    return committed.join(ends, ["topic", "partition"], "left").select(
+        "job", "topic", "partition", "batch_id", "committed_offset", "end_offset", lag.alias("lag"))

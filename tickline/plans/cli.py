@@ -81,7 +81,7 @@ def cmd_split_feed_stream(args):
 
 def cmd_live_stats(args):
     spark = _session("live-stats")
-    messages = _messages(spark, args)
+    messages = _messages(spark, args, topics=args.topics.split(",") if args.topics else None)
     if args.table:
         q = live_stats.start_table(messages, args.table, args.mode, _trigger(args), checkpoint=args.checkpoint)
     else:
@@ -156,6 +156,7 @@ def main(argv=None) -> None:
     p = sub.add_parser("live-stats")
     p.add_argument("--log")
     p.add_argument("--bootstrap", help="Kafka bootstrap servers instead of a Parquet log")
+    p.add_argument("--topics", help="comma-separated topics; default every tick topic")
     p.add_argument("--mode", default="complete", choices=("complete", "update", "append"))
     p.add_argument("--table", help="keep results in Parquet here instead of printing them")
     stream_opts(p)
@@ -198,6 +199,12 @@ def main(argv=None) -> None:
     p.set_defaults(fn=cmd_corrupt_messages)
 
     args = parser.parse_args(argv)
+    if "log" in args and not args.log and not getattr(args, "bootstrap", None):
+        parser.error("--log or --bootstrap is required")
+    if args.job in ("ingest", "split-feed") and args.bootstrap:
+        parser.error(f"{args.job} writes a Parquet log only; {args.job}-stream publishes to --bootstrap")
+    if args.job == "archive" and args.jdbc_url and (args.legacy or args.by_position):
+        parser.error("--legacy and --by-position write Parquet tables only, not --jdbc-url")
     args.fn(args)
 
 

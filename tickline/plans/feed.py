@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.operators import decode, feed
 from tickline.plans.history import history
 from tickline.sources.log import topic_source
+from tickline.sources.tables import read_table
 
 LOG = "feed_log"
 
@@ -48,11 +49,41 @@ def feed_repeated_messages(spark: SparkSession, root: str) -> DataFrame:
     return feed.repeated_messages(log(spark, root))
 
 
+def feed_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that each stream job has yet to read, per topic-partition, to spot stopped or slow jobs."""
+    return feed.consumer_lag(read_table(spark, root, "stream_checkpoints"), log(spark, root))
+
+
 def archive_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Tick messages against history rows per asset and UTC day."""
     return feed.reconciliation(log(spark, root, tick_topics_only=True), history(spark, root))
 
 
+# Messages that each stream job has yet to read, per topic-partition.
+FEED_CONSUMER_LAG_SQL = """
+WITH newest AS (
+  SELECT job, max(batch_id) AS batch_id FROM (
+    SELECT job, batch_id FROM stream_checkpoints WHERE log = 'offsets'
+    INTERSECT SELECT job, batch_id FROM stream_checkpoints WHERE log = 'commits') GROUP BY job
+), sources AS (
+  SELECT job, batch_id, unnest(string_split(content, chr(10))[3:]) AS source
+  FROM stream_checkpoints JOIN newest USING (job, batch_id) WHERE log = 'offsets'
+), topics AS (
+  SELECT job, batch_id, unnest(map_entries(CAST(CAST(source AS JSON) AS MAP(VARCHAR, MAP(VARCHAR, BIGINT))))) AS t
+  FROM sources WHERE source LIKE '{%'
+), parts AS (
+  SELECT job, batch_id, t.key AS topic, unnest(map_entries(t.value)) AS p FROM topics
+), committed AS (
+  SELECT job, topic, CAST(p.key AS INTEGER) AS partition, batch_id, min(p.value) AS committed_offset
+  FROM parts GROUP BY ALL
+), ends AS (
+  SELECT topic, partition, max("offset") + 1 AS end_offset FROM feed_log GROUP BY ALL
+)
+SELECT job, topic, partition, batch_id, committed_offset, end_offset,
+       greatest(coalesce(end_offset - committed_offset, 0), 0) AS lag
+FROM committed LEFT JOIN ends USING (topic, partition)
+"""
+
 # Hourly message and byte counts per topic.
 FEED_TOPIC_VOLUME_SQL = """
 SELECT topic, make_timestamp(epoch_us(timestamp) - epoch_us(timestamp) % 3600000000) AS hour_start,
