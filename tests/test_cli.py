@@ -105,3 +105,21 @@ def test_live_stats_of_chosen_topics(spark, smoke_folder):
     topic = messages.where("topic NOT LIKE 'topic_'").groupBy("topic").count().orderBy("count", "topic").tail(1)[0].topic
     cli.main(["live-stats", "--log", log, "--topics", topic, "--table", f"{out}/t", "--checkpoint", f"{out}/c", "--available-now"])
     assert {r.topic for r in spark.read.parquet(f"{out}/t").select("topic").distinct().collect()} == {topic}
+
+
+def test_kafka_options_reach_the_source(monkeypatch):
+    seen = []
+
+    class Opened(Exception):
+        """Ends the job where it would connect."""
+
+    def source(_, servers, topics=None, pattern=None, options=None):
+        seen.append((servers, topics, pattern, options))
+        raise Opened
+
+    monkeypatch.setattr(cli, "kafka_source", source)
+    with pytest.raises(Opened):
+        cli.main(["live-stats", "--bootstrap", "b:9092", "--topics", "x,y", "--kafka-options", '{"maxOffsetsPerTrigger": "1000"}'])
+    with pytest.raises(Opened):
+        cli.main(["archive", "--bootstrap", "b:9092", "--table", "t"])
+    assert seen == [("b:9092", ["x", "y"], None, {"maxOffsetsPerTrigger": "1000"}), ("b:9092", None, cli.TICK_TOPIC_PATTERN, None)]

@@ -31,9 +31,8 @@ def _session(app: str) -> SparkSession:
 def _messages(spark, args, topics=None, ticks_only=True):
     """Messages from Kafka (``--bootstrap``) or from an offline Parquet log folder."""
     if args.bootstrap:
-        if topics:
-            return kafka_source(spark, args.bootstrap, topics=topics)
-        return kafka_source(spark, args.bootstrap, pattern=TICK_TOPIC_PATTERN)
+        options = json.loads(args.kafka_options) if args.kafka_options else None
+        return kafka_source(spark, args.bootstrap, topics, None if topics else TICK_TOPIC_PATTERN, options=options)
     df = stream_folder(spark, args.log, FEED_LOG, args.max_files_per_trigger)
     if topics:
         return df.where(df.topic.isin(*topics))
@@ -153,9 +152,11 @@ def main(argv=None) -> None:
         stream_opts(p)
         p.set_defaults(fn=fn)
 
+    kafka_help = "JSON object of Kafka source options, such as maxOffsetsPerTrigger, startingOffsets and kafka.security.protocol"
     p = sub.add_parser("live-stats")
     p.add_argument("--log")
     p.add_argument("--bootstrap", help="Kafka bootstrap servers instead of a Parquet log")
+    p.add_argument("--kafka-options", help=kafka_help)
     p.add_argument("--topics", help="comma-separated topics; default every tick topic")
     p.add_argument("--mode", default="complete", choices=("complete", "update", "append"))
     p.add_argument("--table", help="keep results in Parquet here instead of printing them")
@@ -165,6 +166,7 @@ def main(argv=None) -> None:
     p = sub.add_parser("archive")
     p.add_argument("--log")
     p.add_argument("--bootstrap")
+    p.add_argument("--kafka-options", help=kafka_help)
     p.add_argument("--table", required=True)
     p.add_argument("--topics", help="comma-separated topics; default every tick topic")
     p.add_argument("--jdbc-url")
