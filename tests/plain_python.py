@@ -51,8 +51,6 @@ def integer_value(v):
         return None
     if isinstance(v, int):
         return v if -(2**63) <= v < 2**63 else None
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
     if isinstance(v, str) and INTEGER.fullmatch(v):
         return int(v)
     return None
@@ -202,8 +200,6 @@ def typed_field(obj, key, kind):
     if kind == "double":
         if is_number(v):
             return float(v)
-        if isinstance(v, str) and v in ("NaN", "Infinity", "-Infinity", "+Infinity"):
-            return float(v.replace("+", ""))
         return None
     if isinstance(v, str):
         return v

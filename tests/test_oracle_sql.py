@@ -22,6 +22,7 @@ CASES = [
     (history.archive_quality_report, history.ARCHIVE_QUALITY_REPORT_SQL),
     (history.tick_gaps, history.TICK_GAPS_SQL),
     (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
+    (history.market_share_by_day, history.MARKET_SHARE_BY_DAY_SQL),
     (responses.rejected_asset_responses, responses.REJECTED_ASSET_RESPONSES_SQL),
     (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
     (responses.response_ticks, responses.RESPONSE_TICKS_SQL),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickline.functions.json import decimal_text_value, looks_like_object_text, undecodable_object
 from tickline.operators.evaluate import with_columns_once
@@ -32,6 +32,17 @@ def decode_struct(value: Column, schema: StructType) -> Column:
     return F.when(looks_like_object_text(text), F.from_json(text, schema, {"allowSingleQuotes": "false"}))
 
 
+def decoded_field(field: StructField) -> Column:
+    """A field of the decoded ``_tick``. The JSON reader also takes a quoted ``"NaN"`` or ``"Infinity"``
+    for a number; like any quoted number it gives null."""
+    found = F.col("_tick")[field.name]
+    if field.dataType != DoubleType():
+        return found.alias(field.name)
+    quoted = message_text(F.col("value")).rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
+    finite = F.abs(found) < float("inf")  # NaN counts as greater than any number
+    return F.when(finite | ~quoted, found).alias(field.name)
+
+
 def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=(),
                  corrupt_column: str | None = None) -> DataFrame:
     """One typed row per message, with the fields of ``schema`` and the columns in ``keep``.
@@ -46,7 +57,7 @@ def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=()
         columns[corrupt_column] = F.when(corrupt_reason(F.col("value")) == "malformed", message_text(F.col("value")))
     decoded = with_columns_once(messages.select(*keep, "value"), columns)
     extra = [corrupt_column] if corrupt_column else []
-    return decoded.select(*keep, *[F.col("_tick")[f.name].alias(f.name) for f in schema.fields], *extra)
+    return decoded.select(*keep, *[decoded_field(f) for f in schema.fields], *extra)
 
 
 def decode_legacy(messages: DataFrame, map_fields: bool = True, keep=()) -> DataFrame:

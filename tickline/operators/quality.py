@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.time import floor_to, utc_day_of_ms
+from tickline.functions.time import MAX_MICROSECONDS, floor_to, utc_day_of_ms
 from tickline.schemas import ARCHIVE_COLUMNS
 
 # Timestamps below this many ms (before 1973) are taken to be epoch seconds.
@@ -125,3 +125,28 @@ def daily_change(ticks: DataFrame) -> DataFrame:
     change = F.when(first != 0, (last - first) / first * 100)
     return out.select("id", "day", "ticks", first.alias("first_price"), last.alias("last_price"),
                       change.alias("change_percent"))
+
+
+def market_share_by_day(ticks: DataFrame) -> DataFrame:
+    """Each asset's share of the total market capitalisation at the end of every UTC day with ticks.
+
+    An asset's figure is that of its latest usable tick up to the day's end
+    (the greatest at equal times), so it is carried forward over days without
+    ticks. Ticks without id, with a market capitalisation that is missing,
+    negative or not finite, or with a time that is out of range or written in
+    seconds do not count. The share is null when the total is 0.
+    """
+    cap, ts = F.col("marketCapUsd"), F.col("timestamp")
+    usable = ticks.where(F.col("id").isNotNull() & (cap >= 0) & (cap < float("inf"))
+                         & ts.between(SECONDS_TIMESTAMP_LIMIT, MAX_MICROSECONDS // 1000))
+    days = usable.groupBy("id", utc_day_of_ms(ts).alias("day")).agg(F.max(F.struct("timestamp", "marketCapUsd")).alias("last"))
+    # Days are numbered, one row each, so that a figure is carried over days that exist only.
+    calendar = days.select("day").distinct().withColumn("_nth", F.row_number().over(Window.orderBy("day")))
+    calendar = calendar.withColumn("_days", F.count("*").over(Window.partitionBy()))
+    following = F.lead("_nth").over(Window.partitionBy("id").orderBy("_nth"))
+    until = F.coalesce(following, F.col("_days") + 1) - 1
+    spans = days.join(calendar, "day").withColumn("_until", until)
+    carried = spans.select("id", "last", F.explode(F.sequence("_nth", "_until")).alias("_nth")).join(calendar.select("_nth", "day"), "_nth")
+    total = F.sum("last.marketCapUsd").over(Window.partitionBy("day"))
+    return carried.select("day", "id", F.col("last.timestamp").alias("tick_timestamp"), F.col("last.marketCapUsd").alias("market_cap_usd"),
+                          F.when(total > 0, F.col("last.marketCapUsd") / total * 100).alias("share_percent"))

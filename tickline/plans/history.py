@@ -46,6 +46,11 @@ def trailing_report_24h(spark: SparkSession, root: str, as_of: int | None = None
     return trailing_report(spark, root, as_of, DAILY_LOOKBACK_MS)
 
 
+def market_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's share of the market capitalisation at the end of every day."""
+    return quality.market_share_by_day(history(spark, root))
+
+
 def trailing_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The trailing 15-minute report at every quarter-hour run time of the history."""
     out = stats.backfill_trailing_reports(history(spark, root), TRAILING_LOOKBACK_MS, TRAILING_LOOKBACK_MS)
@@ -211,3 +216,17 @@ WITH d AS (SELECT DISTINCT id, timestamp FROM tick_archive WHERE id IS NOT NULL
 p AS (SELECT id, lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp) AS gap_start, timestamp AS gap_end FROM d)
 SELECT id, gap_start, gap_end, gap_end - gap_start AS gap_length_ms FROM p WHERE gap_end - gap_start > 900000
 """
+
+# Each asset's share of the market capitalisation per day, its latest figure carried forward.
+MARKET_SHARE_BY_DAY_SQL = """
+WITH u AS (
+  SELECT id, timestamp AS ts, marketCapUsd AS cap, CAST(make_timestamp(timestamp * 1000) AS DATE) AS day FROM tick_archive
+  WHERE id IS NOT NULL AND isfinite(marketCapUsd) AND marketCapUsd >= 0 AND timestamp BETWEEN 100000000000 AND 9223372036854775
+), l AS (
+  SELECT d.day, u.id, max({'ts': u.ts, 'cap': u.cap}) AS last
+  FROM (SELECT DISTINCT day FROM u) d JOIN u ON u.day <= d.day GROUP BY d.day, u.id
+)
+SELECT day, id, last.ts AS tick_timestamp, last.cap AS market_cap_usd,
+       CASE WHEN sum(last.cap) OVER (PARTITION BY day) > 0 THEN last.cap / sum(last.cap) OVER (PARTITION BY day) * 100 END AS share_percent
+FROM l
+"""

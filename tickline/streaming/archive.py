@@ -15,10 +15,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tickline.operators.decode import decode_legacy, decode_ticks
 from tickline.schemas import ARCHIVE_COLUMNS, ARCHIVE_TICK, FEED_LOG, LEGACY_COLUMNS
@@ -30,7 +30,10 @@ from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 POSITION = ("topic", "partition", "offset")
 # Schema of a log position, so stored positions are read without inferring a schema per batch.
-POSITION_SCHEMA = StructType([FEED_LOG[c] for c in POSITION])
+# The history is kept in one folder per range of so many offsets.
+OFFSETS_PER_FOLDER = 1_000_000
+OFFSET_RANGE = "offset_range"
+POSITION_SCHEMA = StructType([FEED_LOG[c] for c in POSITION]).add(OFFSET_RANGE, LongType())
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -53,39 +56,23 @@ def start_archive_jdbc(messages: DataFrame, url: str, table: str, checkpoint: st
     return jdbc_append_stream(archive_rows(messages), url, table, checkpoint, properties, trigger, nan_to_null)
 
 
-def _position_ranges_filter(ranges) -> Column:
-    cond = F.lit(False)
-    for r in ranges:
-        cond = cond | (
-            (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-            & F.col("offset").between(r["lo"], r["hi"])
-        )
-    return cond
-
-
 def merge_positions(batch: DataFrame, table: str) -> None:
     """Insert the rows of ``batch`` whose log position ``table`` does not hold yet.
 
-    Each write keeps its rows in log-position order within a task, so the
-    Parquet row-group statistics of topic and offset are tight. The batch's
-    offset range per topic-partition (one row per topic-partition, bounded
-    by the subscription, not by the data) becomes a literal filter, so the
-    read of stored positions skips row groups outside those ranges before
-    the anti-join.
+    The table has one folder per range of offsets, and only the folders of the
+    batch's own ranges are read for the comparison. So neither the length of
+    the history nor the number of topics makes a batch slower.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(POSITION))
+    fresh = batch.dropDuplicates(list(POSITION)).withColumn(OFFSET_RANGE, F.floor(F.col("offset") / OFFSETS_PER_FOLDER))
     if table_exists(spark, table):
-        ranges = (
-            fresh.groupBy("topic", "partition")
-            .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-            .collect()
-        )
+        # One number per million offsets, whatever the number of messages and topics.
+        ranges = [row[0] for row in fresh.select(OFFSET_RANGE).distinct().collect()]
         if not ranges:
             return
-        stored = spark.read.schema(POSITION_SCHEMA).parquet(table).where(_position_ranges_filter(ranges))
-        fresh = fresh.join(stored, list(POSITION), "left_anti")
-    fresh.sortWithinPartitions(*POSITION).write.mode("append").parquet(table)
+        stored = spark.read.schema(POSITION_SCHEMA).parquet(table).where(F.col(OFFSET_RANGE).isin(ranges))
+        fresh = fresh.join(stored.select(*POSITION), list(POSITION), "left_anti")
+    fresh.sortWithinPartitions(OFFSET_RANGE, *POSITION).write.mode("append").partitionBy(OFFSET_RANGE).parquet(table)
 
 
 def position_rows(messages: DataFrame) -> DataFrame:

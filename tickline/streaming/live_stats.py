@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.functions.time import duration_ms, floor_to
+from tickline.functions.time import duration_ms, event_time, floor_to
 from tickline.operators.decode import decode_ticks
 from tickline.operators.stats import WINDOW_NAMES, window_measures
 from tickline.schemas import LIVE_TICK
@@ -45,8 +45,6 @@ from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 WINDOW = "2 minutes"
 WATERMARK = "2 minutes"
-# Epoch seconds beyond this cannot be held as a timestamp in microseconds.
-_MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 
 def live_ticks(messages: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def watermark(stream: DataFrame, delay=WATERMARK, column: str = "event_time") ->
 
 def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark_delay=WATERMARK) -> DataFrame:
     """Window measures per topic and window, with event time in epoch milliseconds."""
-    timed = live_ticks(messages).withColumn("event_time", F.timestamp_millis("timestamp"))
+    timed = live_ticks(messages).withColumn("event_time", event_time(F.col("timestamp")))
     grouped = watermark(timed, watermark_delay).groupBy("topic", F.window("event_time", duration))
     stats = grouped.agg(*window_measures())
     return stats.select(
@@ -84,9 +82,7 @@ def window_stats_stream_epoch_seconds(messages: DataFrame, duration=WINDOW,
     timestamp's own units. Complete output only."""
     size = duration_ms(duration) // 1000
     ts = F.col("timestamp")
-    timed = live_ticks(messages).withColumn(
-        "event_time", F.when(F.abs(ts) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(ts))
-    )
+    timed = live_ticks(messages).withColumn("event_time", event_time(ts, "s"))
     grouped = watermark(timed, watermark_delay).groupBy("topic", floor_to(ts, size).alias("window_start"))
     stats = grouped.agg(*window_measures())
     return stats.select("topic", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
