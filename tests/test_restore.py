@@ -71,7 +71,7 @@ def test_envelope_timestamps_are_integers(spark, timestamp, accepted):
     assert (row["_reason"] is None) == accepted
 
 
-def test_position_merge_over_many_topics_reads_only_its_ranges(spark):
+def test_position_merge_over_many_topics_adds_each_position_once(spark):
     table = run_dir(spark, "test-positions")
     columns = ["topic", "partition", F.col("id").alias("offset"), F.lit(LOGGED).alias("timestamp"), F.lit(0).alias("timestampType"),
                F.lit(None).cast("binary").alias("key"), F.encode(F.lit(tick(1)), "UTF-8").alias("value")]
@@ -79,7 +79,7 @@ def test_position_merge_over_many_topics_reads_only_its_ranges(spark):
     batch = position_rows(log)
     merge_positions(batch.where("offset < 5500"), table)
     merge_positions(batch, table)
-    merge_positions(batch.withColumn("offset", F.col("offset") + 5_000_000), table)
+    merge_positions(batch.withColumn("offset", F.col("offset") + 500_000_000), table)
     stored = spark.read.parquet(table)
     assert stored.count() == stored.select("topic", "partition", "offset").distinct().count() == 12_000
 

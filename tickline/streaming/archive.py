@@ -30,8 +30,9 @@ from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 POSITION = ("topic", "partition", "offset")
 # Schema of a log position, so stored positions are read without inferring a schema per batch.
-# The history is kept in one folder per range of so many offsets.
-OFFSETS_PER_FOLDER = 1_000_000
+# The history is kept in one folder per range of so many offsets. Topics are far apart in their
+# offsets, so narrow ranges would spread each batch over hundreds of small files.
+OFFSETS_PER_FOLDER = 100_000_000
 OFFSET_RANGE = "offset_range"
 POSITION_SCHEMA = StructType([FEED_LOG[c] for c in POSITION]).add(OFFSET_RANGE, LongType())
 
@@ -60,13 +61,13 @@ def merge_positions(batch: DataFrame, table: str) -> None:
     """Insert the rows of ``batch`` whose log position ``table`` does not hold yet.
 
     The table has one folder per range of offsets, and only the folders of the
-    batch's own ranges are read for the comparison. So neither the length of
-    the history nor the number of topics makes a batch slower.
+    batch's own ranges are read for the comparison, and of these only the
+    log positions. The number of topics does not matter.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(POSITION)).withColumn(OFFSET_RANGE, F.floor(F.col("offset") / OFFSETS_PER_FOLDER))
     if table_exists(spark, table):
-        # One number per million offsets, whatever the number of messages and topics.
+        # One number per range, whatever the number of messages and topics.
         ranges = [row[0] for row in fresh.select(OFFSET_RANGE).distinct().collect()]
         if not ranges:
             return
