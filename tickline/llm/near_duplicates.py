@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.components import components
-from tickline.llm.storage import stored
+from tickline.llm.storage import ROW_KEY, stored, with_row_key
 from tickline.llm.words import WordHasher, batches_of, mixed, runs_of
 from tickline.sources.tables import read_table
 
@@ -243,7 +243,15 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each near-duplicate class of ``docs``, that of the smallest ``doc_id``, with its columns; null ids are kept."""
-    classes = near_duplicate_classes(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """One row of each near-duplicate class of ``docs``, that of the smallest ``doc_id``, with its columns.
+
+    A row with a null id is kept only if its whole class has none. Of repeated
+    rows one is kept.
+    """
+    keyed = with_row_key(docs)
+    # Classes are made by row, so that neither repeated nor null ids mix up different rows.
+    classes = near_duplicate_classes(keyed, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "class_id")
+    rows = classes.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+    chosen = rows.groupBy("class_id").agg(first.alias("first")).select(F.col(f"first.{ROW_KEY}").alias(ROW_KEY))
+    return keyed.join(chosen, ROW_KEY, "left_semi").select(*docs.columns)
