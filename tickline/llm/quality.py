@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.llm.storage import ROW_KEY, with_row_key
 from tickline.llm.words import batches_of, mixed
 from tickline.sources.tables import read_table
 
@@ -73,7 +74,8 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float
 
 
 def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   grade_col: str = "quality", good: int | None = None, max_fit_rows: int = 6000) -> DataFrame:
+                   grade_col: str = "quality", good: int | None = None, max_fit_rows: int = 6000,
+                   key_col: str | None = None) -> DataFrame:
     """``doc_id``, ``expected_grade`` and ``tail_probability`` (of grade ``good`` or better) of every whole text.
 
     ``good`` is the highest grade unless given. The regression is fitted on at
@@ -81,9 +83,10 @@ def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     ratings do not count. A null or empty text has no grams and gets what the
     thresholds alone say. Repeated rows are graded each. With ratings of one
     grade only, every text gets that grade and a tail probability of 1 or 0;
-    without any rating both are null.
+    without any rating both are null. The column ``key_col`` is carried, if given.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    carried = [key_col] if key_col else []
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried)
     rated = ratings.where(F.col(grade_col).isNotNull() & F.col(id_col).isNotNull())
     rated = rated.select(F.col(id_col).alias("doc_id"), F.col(grade_col).cast("long").alias("grade"))
     chosen = rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_fit_rows)
@@ -99,7 +102,7 @@ def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     if len(grades) < 2:
         only = grades[0] if grades else None
         tail = None if only is None else float(good is None or only >= good)
-        return texts.select("doc_id", F.lit(only).cast("double").alias("expected_grade"), F.lit(tail).cast("double").alias("tail_probability"))
+        return texts.select("doc_id", *carried, F.lit(only).cast("double").alias("expected_grade"), F.lit(tail).cast("double").alias("tail_probability"))
     x = np.frombuffer(b"".join(row.shares for row in sample), "<f4").reshape(len(sample), BUCKETS)
     weights, thresholds = fit_ordinal(x, np.searchsorted(grades, [row.grade for row in sample]))
     tail_from = max(1, int(np.searchsorted(grades, grades[-1] if good is None else good)))
@@ -126,11 +129,11 @@ def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
                     scores.append(total.real / max(1.0, total.imag))
             over = 1 / (1 + np.exp(np.clip(thresholds[None] - np.array(scores).reshape(-1, 1), -30, 30)))
             expected = values[0] + over @ np.diff(values)
-            yield pa.record_batch([batch.column(0), pa.array(expected), pa.array(over[:, tail_from - 1])],
-                                  ["doc_id", "expected_grade", "tail_probability"])
+            yield pa.record_batch([batch.column(0), *batch.columns[2:], pa.array(expected), pa.array(over[:, tail_from - 1])],
+                                  ["doc_id", *carried, "expected_grade", "tail_probability"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(grade, f"doc_id {kind}, expected_grade double, tail_probability double")
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ["doc_id", *carried])
+    return texts.mapInArrow(grade, f"{kinds}, expected_grade double, tail_probability double")
 
 
 def document_quality(spark: SparkSession, root: str, least: float = 0.5) -> DataFrame:
@@ -140,6 +143,7 @@ def document_quality(spark: SparkSession, root: str, least: float = 0.5) -> Data
 
 
 def without_poor(docs: DataFrame, ratings: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose chance of the highest grade is at least ``least``, with their columns."""
-    rejected = quality_grades(docs, ratings).where(F.col("tail_probability") < least).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The rows of ``docs`` whose chance of the highest grade is at least ``least``, with their columns; each row is judged by its own text."""
+    keyed = with_row_key(docs)
+    rejected = quality_grades(keyed, ratings, key_col=ROW_KEY).where(F.col("tail_probability") < least)
+    return keyed.join(rejected.select(ROW_KEY), ROW_KEY, "left_anti").select(*docs.columns)
