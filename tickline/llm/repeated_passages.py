@@ -85,8 +85,8 @@ def stretches(texts: list[str | None], length: int) -> Iterator[tuple[np.ndarray
         yield np.frombuffer(b"".join(data), np.uint8), *np.array(parts, np.int64).T
 
 
-def gram_runs(data: np.ndarray, sizes: np.ndarray, hashes: PrefixHashes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with one smallest gram: part, first place in ``data``, number, and hashes of gram and run."""
+def gram_runs(data: np.ndarray, sizes: np.ndarray, hashes: PrefixHashes, second: PrefixHashes, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of suffixes with one smallest gram: part, first place in ``data``, number, hashes of gram and run, and the run's second hash."""
     size = length // 2
     prefix = hashes.of(data)
     places = np.arange(len(data) - size + 1)
@@ -99,8 +99,8 @@ def gram_runs(data: np.ndarray, sizes: np.ndarray, hashes: PrefixHashes, length:
     ends = np.append(starts[1:], len(least))
     before = np.append(0, np.cumsum(valid))
     counts = before[ends] - before[starts]
-    whole = hashes.between(prefix, starts, starts + counts - 1 + length)
-    return part[starts], starts, counts, grams[(least[starts] & _PLACE).astype(np.int64)], whole
+    whole, check = (h.between(p, starts, starts + counts - 1 + length) for h, p in ((hashes, prefix), (second, second.of(data))))
+    return part[starts], starts, counts, grams[(least[starts] & _PLACE).astype(np.int64)], whole, check
 
 
 def covered(n_bytes: int, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
@@ -163,20 +163,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(node.alias("node"), F.col(text_col).alias("text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = PrefixHashes(_BASES[0])
+        hashes = [PrefixHashes(base) for base in _BASES]
         for batch in batches:
             nodes = batch.column(0).to_numpy()
             for data, number, start, sizes in stretches(batch.column(1).to_pylist(), length):
-                part, first, counts, grams, whole = gram_runs(data, sizes, hashes, length)
+                part, first, counts, *found = gram_runs(data, sizes, *hashes, length)
+                grams, whole, check = (h.view(np.int64) for h in found)
                 inside = first - (np.cumsum(sizes) - sizes)[part] + start[part]
-                yield pa.record_batch([pa.array(c) for c in (nodes[number[part]], inside, counts, grams.view(np.int64), whole.view(np.int64))],
-                                      ["node", "first", "n", "gram", "whole"])
+                yield pa.record_batch([pa.array(c) for c in (nodes[number[part]], inside, counts, grams, whole, check >> 32)],
+                                      ["node", "first", "n", "gram", "whole", "check"])
 
-    runs = stored(texts.mapInArrow(summarise, "node long, first long, n long, gram long, whole long"), "gram-runs")
-    kinds = runs.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("node", "first", "n")).alias("one"))
+    runs = stored(texts.mapInArrow(summarise, "node long, first long, n long, gram long, whole long, check long"), "gram-runs")
+    kinds = runs.groupBy("gram", "whole", "check").agg(F.count("*").alias("copies"), F.min(F.struct("node", "first", "n")).alias("one"))
     grams = kinds.groupBy("gram").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1")
     kinds = stored(kinds.join(grams, "gram"), "repeated-runs")
-    equal = runs.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select("node", "first", "n")
+    equal = runs.join(kinds.where("copies > 1").select("gram", "whole", "check"), ["gram", "whole", "check"], "left_semi").select("node", "first", "n")
     # One run of each kind stands for its copies where the gram has several kinds.
     open_runs = kinds.where("kinds > 1").select("one.*").groupBy("node").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
 
