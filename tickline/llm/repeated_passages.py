@@ -228,8 +228,21 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def whole_letters(kept: pa.Array, spans: pa.Array) -> pa.Array:
+    """The text of the ``kept`` bytes, without the parts of letters that are left at the edges of the removed ``spans``."""
+    out = []
+    for content, removed in zip(kept.to_pylist(), spans.to_pylist(), strict=True):
+        start, gone, parts = 0, 0, []
+        for span in removed:
+            parts.append(content[start:span["start"] - gone])
+            start, gone = span["start"] - gone, gone + span["end"] - span["start"]
+        # The text was valid, so only the ends of a part can be cut letters.
+        out.append("".join(part.decode("utf-8", "ignore") for part in [*parts, content[start:]]))
+    return pa.array(out, pa.string())
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and ``n_chars`` to match; letters cut in half go too."""
     found = repeated_passages(docs)
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.arrow_udf(whole_letters, "string")("kept", "spans"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
