@@ -143,11 +143,7 @@ def list_envelope(status, body):
 def json_int(v):
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
-        return v
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
-    return None
+    return v if isinstance(v, int) else None
 
 
 def spot_payload(status, body):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 import pytest
 
 from tickline.operators import stats
 from tickline.plans import cli, history, responses
+from tickline.sources.versions import read_newest
 
 
 def test_ingest_writes_log_and_quarantine(spark, smoke_folder):
@@ -24,8 +26,10 @@ def test_trailing_report_and_dedup(spark, smoke_folder):
     as_of = history.default_as_of(ticks)
     cli.main(["trailing-report", "--source", f"{smoke_folder}/tick_archive.parquet", "--target", f"{out}/r",
               "--as-of", str(as_of), "--lookback-ms", "86400000"])
-    reports = spark.read.parquet(f"{out}/r")
-    assert reports.where(reports.as_of == as_of).count() == history.trailing_report_24h(spark, smoke_folder).count()
+    expected = history.trailing_report_24h(spark, smoke_folder)
+    assert read_newest(spark, f"{out}/r", expected.schema).count() == expected.count() > 0
+    cli.main(["trailing-report", "--source", f"{smoke_folder}/tick_archive.parquet", "--target", f"{out}/r", "--as-of", "0"])
+    assert read_newest(spark, f"{out}/r", expected.schema).count() == 0
     cli.main(["dedup-archive", "--source", f"{smoke_folder}/tick_archive.parquet", "--target", f"{out}/d"])
     assert spark.read.parquet(f"{out}/d").agg({"copies": "sum"}).first()[0] == ticks.count()
 
@@ -85,11 +89,27 @@ def test_trailing_report_over_jdbc(spark, smoke_folder):
     assert got == want > 0
 
 
+def test_legacy_archive_over_jdbc(spark, smoke_folder):
+    import uuid
+
+    from tickline.sources.jdbc import jdbc_scan
+
+    out = tempfile.mkdtemp(prefix="cli-legacy-")
+    spark.read.parquet(f"{smoke_folder}/feed_log.parquet").write.parquet(f"{out}/log")
+    url = f"jdbc:derby:memory:legacy{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    cli.main(["archive", "--legacy", "--log", f"{out}/log", "--table", "crypto_assets_legacy", "--jdbc-url", url, "--jdbc-properties",
+              json.dumps(props), "--checkpoint", f"{out}/c", "--available-now"])
+    stored = jdbc_scan(spark, url, "crypto_assets_legacy", props)
+    sent = spark.read.parquet(f"{out}/log").where("topic = 'topic1'")
+    assert stored.count() == sent.count() > 0
+    assert stored.where("price_usd is not null and asset_id is not null").count() > 0
+
+
 @pytest.mark.parametrize("options", [
     "ingest-stream --responses r --quarantine q",
     "ingest --responses r --quarantine q --log l --bootstrap b",
     "ingest --responses r --quarantine q --bootstrap b",
-    "archive --log l --table t --legacy --jdbc-url u",
     "archive --log l --table t --by-position --jdbc-url u",
     "live-stats",
 ])
@@ -104,7 +124,7 @@ def test_live_stats_of_chosen_topics(spark, smoke_folder):
     messages.write.mode("append").parquet(log)
     topic = messages.where("topic NOT LIKE 'topic_'").groupBy("topic").count().orderBy("count", "topic").tail(1)[0].topic
     cli.main(["live-stats", "--log", log, "--topics", topic, "--table", f"{out}/t", "--checkpoint", f"{out}/c", "--available-now"])
-    assert {r.topic for r in spark.read.parquet(f"{out}/t").select("topic").distinct().collect()} == {topic}
+    assert {r.topic for r in read_newest(spark, f"{out}/t/table", "topic string").collect()} == {topic}
 
 
 def test_kafka_options_reach_the_source(monkeypatch):

@@ -15,7 +15,7 @@ from tickline.streaming import archive, live_stats
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 T0 = 1704067200000  # 2024-01-01 00:00:00 UTC
-LOG_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+LOG_TIME = dt.datetime(2024, 1, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _message(offset, price, position):

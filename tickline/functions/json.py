@@ -6,7 +6,7 @@ whole-stage code generation and needs no Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names (as ``schema_of_variant`` spells them) that hold a JSON number.
@@ -18,6 +18,9 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # The text of an integer, optionally signed.
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
+#: Session setting under which the last of duplicate keys counts; without it such JSON is refused.
+LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+
 VARIANT_MAP = "map<string,variant>"
 VARIANT_ARRAY = "array<variant>"
 
@@ -41,6 +44,21 @@ def parse_single_json(text: Column) -> Column:
     return F.when(second.isNull() & (~may_close_early | as_object.isNotNull()), first)
 
 
+def accepting_duplicate_keys(df: DataFrame) -> DataFrame:
+    """``df``, after its session is set to take the last of duplicate keys of a JSON object."""
+    df.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
+    return df
+
+
+def has_fraction(text: Column, key: str) -> Column:
+    """True when the top-level number ``key`` of the JSON object in ``text`` is written with a fraction.
+
+    A Variant drops the zeros of ``5.0``, so only the text tells it from an integer.
+    """
+    found = text.rlike(rf'"{key}"\s*:\s*-?\d+\.') & F.get_json_object(text, f"$.{key}").rlike("[.eE]")
+    return F.coalesce(found, F.lit(False))
+
+
 def variant_type(v: Column) -> Column:
     """Type name of a Variant value, such as ``BIGINT``, ``STRING`` or ``VOID`` for JSON null."""
     return F.schema_of_variant(v)

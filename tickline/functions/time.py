@@ -34,8 +34,8 @@ def duration_ms(duration) -> int:
 
 
 def floor_to(value: Column, step: int) -> Column:
-    """Largest multiple of ``step`` not above ``value``, for longs of any sign."""
-    return value - F.pmod(value, F.lit(step))
+    """Largest multiple of ``step`` not above ``value``, for longs of any sign; null if it is below the least long."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
 def event_time(epoch: Column, epoch_unit: str = "ms") -> Column:
@@ -44,9 +44,11 @@ def event_time(epoch: Column, epoch_unit: str = "ms") -> Column:
     Null when the time is out of a timestamp's range, as nanoseconds taken for milliseconds are.
     """
     if epoch_unit == "ms":
-        return F.timestamp_millis(F.when(F.abs(epoch) <= MAX_MICROSECONDS // 1000, epoch))
+        limit = MAX_MICROSECONDS // 1000
+        return F.timestamp_millis(F.when(epoch.between(-limit, limit), epoch))
     if epoch_unit == "s":
-        return F.timestamp_seconds(F.when(F.abs(epoch) <= MAX_MICROSECONDS // 1_000_000, epoch))
+        limit = MAX_MICROSECONDS // 1_000_000
+        return F.timestamp_seconds(F.when(epoch.between(-limit, limit), epoch))
     raise ValueError(f"epoch_unit must be 'ms' or 's', not {epoch_unit!r}")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tickline.functions.json import decimal_text_value, looks_like_object_text, undecodable_object
+from tickline.functions.json import accepting_duplicate_keys, decimal_text_value, looks_like_object_text, undecodable_object
 from tickline.operators.evaluate import with_columns_once
 from tickline.schemas import ARCHIVE_TICK, LEGACY_NUMERIC, LEGACY_STRING, LEGACY_TICK
 
@@ -36,6 +36,10 @@ def decoded_field(field: StructField) -> Column:
     """A field of the decoded ``_tick``. The JSON reader also takes a quoted ``"NaN"`` or ``"Infinity"``
     for a number; like any quoted number it gives null."""
     found = F.col("_tick")[field.name]
+    if field.dataType == StringType():
+        # The JSON reader writes numbers anew, so one like 1.50 is taken from the message itself.
+        written = F.regexp_extract(message_text(F.col("value")), rf'(?<!\\)"{field.name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+        return F.when(found.rlike(r"^-?\d+\.\d+(E-?\d+)?$") & (written != ""), written).otherwise(found).alias(field.name)
     if field.dataType != DoubleType():
         return found.alias(field.name)
     quoted = message_text(F.col("value")).rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
@@ -55,7 +59,7 @@ def decode_ticks(messages: DataFrame, schema: StructType = ARCHIVE_TICK, keep=()
     columns = {"_tick": decode_struct(F.col("value"), schema)}
     if corrupt_column:
         columns[corrupt_column] = F.when(corrupt_reason(F.col("value")) == "malformed", message_text(F.col("value")))
-    decoded = with_columns_once(messages.select(*keep, "value"), columns)
+    decoded = with_columns_once(accepting_duplicate_keys(messages).select(*keep, "value"), columns)
     extra = [corrupt_column] if corrupt_column else []
     return decoded.select(*keep, *[decoded_field(f) for f in schema.fields], *extra)
 

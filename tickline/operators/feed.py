@@ -55,9 +55,10 @@ def late_ticks(tick_log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataF
     lagged = decoded.where(F.col("timestamp").isNotNull()).select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("event_ms"),
-        (F.unix_millis(F.col("_log")) - F.col("timestamp")).alias("lag_ms"),
+        F.try_subtract(F.unix_millis(F.col("_log")), F.col("timestamp")).alias("lag_ms"),
     )
-    return lagged.where(F.col("lag_ms") > delay_ms)
+    # A lag that a long cannot hold is null; it belongs to a time far in the past.
+    return lagged.where(F.coalesce(F.col("lag_ms") > delay_ms, F.col("event_ms") < 0))
 
 
 def reconciliation(tick_log: DataFrame, archive: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.json import (
+    accepting_duplicate_keys,
     as_object,
+    has_fraction,
     has_keys,
     json_integer,
     json_text,
@@ -36,11 +38,11 @@ QUOTE_KEYS = ("name", "symbol", "priceUsd")
 def parse_lists(responses: DataFrame) -> DataFrame:
     """Add the envelope's ``_assets`` array, integer ``_ts`` and first element ``_first``."""
     body = F.when(F.col("status") == 200, F.col("body"))
-    parsed = responses.withColumn("_envelope", parse_single_json(body))
+    parsed = accepting_duplicate_keys(responses).withColumn("_envelope", parse_single_json(body))
     envelope = F.col("_envelope")
     parsed = parsed.withColumns({
         "_assets": F.try_variant_get(envelope, "$.data", "array<variant>"),
-        "_ts": json_integer(F.try_variant_get(envelope, "$.timestamp", "variant")),
+        "_ts": F.when(~has_fraction(body, "timestamp"), json_integer(F.try_variant_get(envelope, "$.timestamp", "variant"))),
     })
     parsed = parsed.withColumn("_first", first_asset(F.col("_assets")))
     return parsed.drop("_envelope")

@@ -71,8 +71,10 @@ def tick_gaps(ticks: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     )
     prev_hi = F.lag("_hi").over(Window.partitionBy("id").orderBy("_bucket"))
     paired = buckets.withColumn("gap_start", prev_hi).withColumnRenamed("_lo", "gap_end")
-    gaps = paired.where(F.col("gap_end") - F.col("gap_start") > gap_ms)
-    return gaps.select("id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("gap_length_ms"))
+    # A length that a long cannot hold is null.
+    gaps = paired.withColumn("gap_length_ms", F.try_subtract("gap_end", "gap_start"))
+    gaps = gaps.where(F.coalesce(F.col("gap_length_ms") > gap_ms, F.col("gap_start") < F.col("gap_end")))
+    return gaps.select("id", "gap_start", "gap_end", "gap_length_ms")
 
 
 def latest_snapshot(ticks: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.json import (
+    accepting_duplicate_keys,
+    has_fraction,
     integer_value,
     json_text,
     number_or_decimal_text,
@@ -59,14 +61,12 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     lookup and type test runs once per field and row.
     """
     body = F.when(F.col("status") == 200, F.col("body"))
-    parsed = responses.withColumn("_envelope", parse_single_json(body))
+    parsed = accepting_duplicate_keys(responses).withColumn("_envelope", parse_single_json(body))
     envelope = F.col("_envelope")
-    # A Variant drops the zeros of 1745000000000.0, so a fraction shows in the body's text only.
-    fraction = body.rlike(r'"timestamp"\s*:\s*-?\d+\.') & F.get_json_object(body, "$.timestamp").rlike("[.eE]")
     timestamp = integer_value(F.try_variant_get(envelope, "$.timestamp", "variant"))
     parsed = parsed.withColumns({
         _DATA: F.try_variant_get(envelope, "$.data", "map<string,variant>"),
-        _TS: F.when(~F.coalesce(fraction, F.lit(False)), timestamp),
+        _TS: F.when(~has_fraction(body, "timestamp"), timestamp),
     }).drop("_envelope")
     parsed = parsed.withColumns({f"_v_{n}": F.col(_DATA)[n] for n in NUMERIC_FIELDS})
     parsed = parsed.withColumns({f"_kind_{n}": F.schema_of_variant(F.col(f"_v_{n}")) for n in NUMERIC_FIELDS})

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json import NUMBER_TYPE, json_text, number_or_decimal_text, parse_single_json
+from tickline.functions.json import NUMBER_TYPE, accepting_duplicate_keys, json_text, number_or_decimal_text, parse_single_json
 from tickline.operators.evaluate import with_columns_once
 
 # The fixed payload that stands in for a missing or empty spot price.
@@ -40,7 +40,7 @@ def is_falsy(v: Column) -> Column:
 def spot_payloads(responses: DataFrame) -> DataFrame:
     """``request_id, payload``: the body's JSON value, or the error object."""
     v = parse_single_json(F.col("body"))
-    parsed = responses.select("request_id", "status", v.alias("_v"))
+    parsed = accepting_duplicate_keys(responses).select("request_id", "status", v.alias("_v"))
     bad = F.col("status").isNull() | F.col("_v").isNull() | is_falsy(F.col("_v"))
     payload = F.when(bad, F.lit(ERROR_PAYLOAD)).otherwise(F.to_json(F.col("_v")))
     return parsed.select("request_id", payload.alias("payload"))
@@ -50,7 +50,7 @@ def spot_json_lines(responses: DataFrame) -> DataFrame:
     """``request_id, line_no, json``: every line of a successful body that
     parses as exactly one JSON value. Lines split at LF, CR or CRLF; line
     numbers count every line from 0, empty ones included."""
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = accepting_duplicate_keys(responses).where((F.col("status") == 200) & F.col("body").isNotNull())
     lines = ok.select("request_id", F.posexplode(F.split(F.col("body"), LINE_BREAK, -1)).alias("line_no", "line"))
     lines = lines.where(F.length("line") > 0)
     numbered = lines.select("request_id", F.col("line_no").cast("int").alias("line_no"), "line")
@@ -66,7 +66,7 @@ def spot_quotes(responses: DataFrame) -> DataFrame:
     A body of one JSON object is its own single line, so single bodies and
     JSON-lines bodies are read the same way.
     """
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = accepting_duplicate_keys(responses).where((F.col("status") == 200) & F.col("body").isNotNull())
     lines = ok.select("request_id", "fetched_at",
                       F.posexplode(F.split(F.col("body"), LINE_BREAK, -1)).alias("line_no", "line"))
     lines = lines.where(F.length("line") > 0).withColumn("line_no", F.col("line_no").cast("int"))

@@ -99,8 +99,8 @@ def backfill_trailing_reports(ticks: DataFrame, step=DEFAULT_LOOKBACK_MS, lookba
     """
     step_ms, back_ms = duration_ms(step), duration_ms(lookback)
     t = F.col(column)
-    first = t + F.pmod(-t, F.lit(step_ms))
-    last = floor_to(t + F.lit(back_ms), step_ms)
+    first = F.try_add(t, F.pmod(F.lit(step_ms) - F.pmod(t, F.lit(step_ms)), F.lit(step_ms)))
+    last = floor_to(F.try_add(t, F.lit(back_ms)), step_ms)
     runs = F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))
     expanded = ticks.where(t.isNotNull()).select(
         F.explode(runs).alias("as_of"), key, "priceUsd", "volumeUsd24Hr"
@@ -111,26 +111,28 @@ def backfill_trailing_reports(ticks: DataFrame, step=DEFAULT_LOOKBACK_MS, lookba
 def window_bounds(epoch: Column, duration_ms_: int) -> tuple[Column, Column]:
     """Start and end (epoch units) of the epoch-aligned tumbling window holding ``epoch``."""
     start = floor_to(epoch, duration_ms_)
-    return start, start + F.lit(duration_ms_)
+    return start, F.try_add(start, F.lit(duration_ms_))
 
 
 def window_stats(ticks: DataFrame, duration=DEFAULT_WINDOW, keys=("id",), column: str = "timestamp",
                  epoch_unit: str = "ms") -> DataFrame:
     """Window measures per key and epoch-aligned tumbling ``[start, end)`` window.
 
-    Ticks with a null time are dropped and empty windows are not emitted.
+    Ticks with a null time are dropped and empty windows are not emitted. A
+    bound that its type cannot hold is null.
     With ``epoch_unit="ms"`` the bounds are timestamps. With ``"s"`` the epoch
     long is read as seconds, as a consumer that casts it straight to a
     timestamp does, and the bounds stay longs in the column's own units.
     """
     size = duration_ms(duration) if epoch_unit == "ms" else duration_ms(duration) // 1000
     epoch = F.col(column)
-    start, end = window_bounds(epoch, size)
+    start, _ = window_bounds(epoch, size)
+    end = F.try_add("_start", F.lit(size))
     framed = ticks.where(epoch.isNotNull()).withColumn("_start", start)
     out = framed.groupBy(*keys, "_start").agg(*window_measures())
     if epoch_unit == "ms":
         bounds = [event_time(F.col("_start")).alias("window_start"),
-                  event_time(F.col("_start") + F.lit(size)).alias("window_end")]
+                  event_time(end).alias("window_end")]
     else:
-        bounds = [F.col("_start").alias("window_start"), (F.col("_start") + F.lit(size)).alias("window_end")]
+        bounds = [F.col("_start").alias("window_start"), end.alias("window_end")]
     return out.select(*keys, *bounds, *WINDOW_NAMES)

@@ -20,6 +20,7 @@ from tickline.session import run_dir
 from tickline.sources.jdbc import jdbc_overwrite, jdbc_scan
 from tickline.sources.log import TICK_TOPIC_PATTERN, kafka_source, tick_topics
 from tickline.sources.tables import stream_folder
+from tickline.sources.versions import replace_table
 from tickline.streaming import archive, ingest, live_stats
 from tickline.streaming.runner import AVAILABLE_NOW
 
@@ -92,7 +93,10 @@ def cmd_archive(args):
     spark = _session("archive")
     args.checkpoint = _checkpoint(spark, args, "archive")
     messages = _messages(spark, args, topics=args.topics.split(",") if args.topics else None)
-    if args.legacy:
+    if args.legacy and args.jdbc_url:
+        q = archive.start_legacy_archive_jdbc(_messages(spark, args, topics=["topic1"]), args.jdbc_url, args.table, args.checkpoint,
+                                              _jdbc_props(args), not args.literal, _trigger(args), args.nan_to_null)
+    elif args.legacy:
         q = archive.start_legacy_archive(_messages(spark, args, topics=["topic1"]), args.table, args.checkpoint,
                                          not args.literal, _trigger(args))
     elif args.by_position:
@@ -117,7 +121,7 @@ def cmd_trailing_report(args):
     if args.jdbc_url:
         jdbc_overwrite(report, args.jdbc_url, args.target, _jdbc_props(args), args.nan_to_null)
     else:
-        report.write.mode("errorifexists").parquet(f"{args.target}/as_of={as_of}")
+        replace_table(report, args.target)
 
 
 def cmd_dedup_archive(args):
@@ -181,7 +185,7 @@ def main(argv=None) -> None:
     p = sub.add_parser("trailing-report")
     p.add_argument("--source", required=True, help="Parquet path, or table name with --jdbc-url")
     p.add_argument("--target", required=True,
-                   help="SQL table to replace, or Parquet folder that gets one as_of=<ms> folder per run")
+                   help="SQL table to replace, or folder of a table whose newest version the report becomes")
     p.add_argument("--as-of", type=int, help="run time in epoch ms; default now")
     p.add_argument("--lookback-ms", type=int, default=900_000)
     p.add_argument("--partitions", type=int, default=1, help="parallel JDBC reads over the report's range")
@@ -205,8 +209,8 @@ def main(argv=None) -> None:
         parser.error("--log or --bootstrap is required")
     if args.job in ("ingest", "split-feed") and args.bootstrap:
         parser.error(f"{args.job} writes a Parquet log only; {args.job}-stream publishes to --bootstrap")
-    if args.job == "archive" and args.jdbc_url and (args.legacy or args.by_position):
-        parser.error("--legacy and --by-position write Parquet tables only, not --jdbc-url")
+    if args.job == "archive" and args.jdbc_url and args.by_position:
+        parser.error("--by-position writes Parquet tables only, not --jdbc-url")
     args.fn(args)
 
 

@@ -14,13 +14,13 @@ from tickline.sources.sinks import (
     console_sink,
     latest_snapshot,
     latest_updates,
-    latest_version,
     parquet_append_sink,
     snapshot_sink,
     table_exists,
     update_log_sink,
 )
 from tickline.sources.tables import read_table, response_scan, stream_folder, stream_table, table_path
+from tickline.sources.versions import read_newest, replace_table
 
 __all__ = [
     "TICK_TOPIC_PATTERN",
@@ -33,10 +33,11 @@ __all__ = [
     "kafka_source",
     "latest_snapshot",
     "latest_updates",
-    "latest_version",
     "parquet_append_sink",
     "read_published",
+    "read_newest",
     "read_table",
+    "replace_table",
     "response_scan",
     "snapshot_sink",
     "stream_folder",

@@ -9,6 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tickline.session import run_dir
+from tickline.sources.versions import VersionWriter, read_newest
+
+#: Snapshots of a running stream that stay readable.
+KEPT_SNAPSHOTS = 24
 
 
 def require_own_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -65,16 +69,17 @@ def parquet_append_sink(stream: DataFrame, path: str, checkpoint: str, trigger:
     return start(writer, checkpoint, trigger)
 
 
-def snapshot_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each trigger's complete result as a new snapshot ``path/batch_id=<n>``.
+def snapshot_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                  keep: int = KEPT_SNAPSHOTS) -> StreamingQuery:
+    """Publish each trigger's complete result as a new version of the table at ``path``.
 
-    Earlier snapshots are left in place, so a reader never sees a half-replaced
-    table; :func:`latest_snapshot` reads the newest. A retried batch rewrites
-    only its own snapshot folder.
+    Readers see whole results only; :func:`latest_snapshot` reads the newest.
+    A retried batch changes nothing. The newest ``keep`` versions of a run stay.
     """
+    writer = VersionWriter(stream.sparkSession, path, keep)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        writer.publish(batch.write.parquet, batch_id)
 
     require_own_checkpoint(stream.sparkSession, path, checkpoint)
     return start(stream.writeStream.outputMode("complete").foreachBatch(record), checkpoint, trigger)
@@ -82,16 +87,7 @@ def snapshot_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest snapshot written by :func:`snapshot_sink` (empty when there is none)."""
-    return latest_version(spark, path, "batch_id", schema)
-
-
-def latest_version(spark: SparkSession, path: str, version: str, schema: StructType) -> DataFrame:
-    """Rows of the greatest ``version=<n>`` folder under ``path``, with ``schema``."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max(version)).first()[0]
-    return versions.where(F.col(version) == newest).select(*schema.fieldNames())
+    return read_newest(spark, path, schema)
 
 
 def update_log_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -15,26 +15,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tickline.functions.time import floor_to
 from tickline.operators.decode import decode_legacy, decode_ticks
 from tickline.schemas import ARCHIVE_COLUMNS, ARCHIVE_TICK, FEED_LOG, LEGACY_COLUMNS
 from tickline.session import run_dir
 from tickline.sources.jdbc import jdbc_append_stream
 from tickline.sources.log import topic_source
 from tickline.sources.sinks import parquet_append_sink, start, table_exists
+from tickline.sources.versions import VersionWriter, committed_versions, read_newest
 from tickline.streaming.runner import AVAILABLE_NOW, run_to_end
 
 POSITION = ("topic", "partition", "offset")
-# Schema of a log position, so stored positions are read without inferring a schema per batch.
-# The history is kept in one folder per range of so many offsets. Topics are far apart in their
-# offsets, so narrow ranges would spread each batch over hundreds of small files.
-OFFSETS_PER_FOLDER = 100_000_000
-OFFSET_RANGE = "offset_range"
-POSITION_SCHEMA = StructType([FEED_LOG[c] for c in POSITION]).add(OFFSET_RANGE, LongType())
+#: Log positions as runs without gaps: from offset ``first`` to ``last``, both included.
+INTERVALS = StructType([FEED_LOG["topic"], FEED_LOG["partition"], StructField("first", LongType()), StructField("last", LongType())])
+#: Offsets that are searched for runs at a time, which bounds what one topic-partition costs a task.
+RUN_SPAN = 1 << 20
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -57,23 +57,54 @@ def start_archive_jdbc(messages: DataFrame, url: str, table: str, checkpoint: st
     return jdbc_append_stream(archive_rows(messages), url, table, checkpoint, properties, trigger, nan_to_null)
 
 
+def offset_runs(positions: DataFrame) -> DataFrame:
+    """``positions`` as INTERVALS; each run ends at a gap, or where a span of offsets does."""
+    span = floor_to(F.col("offset"), RUN_SPAN)
+    nth = F.row_number().over(Window.partitionBy("topic", "partition", "_span").orderBy("offset"))
+    runs = positions.select(*POSITION).distinct().withColumn("_span", span).withColumn("_run", F.col("offset") - nth)
+    return runs.groupBy("topic", "partition", "_span", "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).select(
+        *INTERVALS.fieldNames())
+
+
+def joined_intervals(intervals: DataFrame) -> DataFrame:
+    """``intervals`` with those that touch or overlap made one."""
+    earlier = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    until = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.coalesce(F.col("first") > F.max("last").over(earlier) + 1, F.lit(True)).cast("long")
+    numbered = intervals.withColumn("_opens", opens).withColumn("_nth", F.sum("_opens").over(until))
+    return numbered.groupBy("topic", "partition", "_nth").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_nth")
+
+
+def without_positions(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Rows whose log position lies in none of ``intervals``."""
+    held = intervals.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "first", "last")
+    inside = (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")) & F.col("offset").between(F.col("first"), F.col("last"))
+    return rows.join(held, inside, "left_anti")
+
+
 def merge_positions(batch: DataFrame, table: str) -> None:
     """Insert the rows of ``batch`` whose log position ``table`` does not hold yet.
 
-    The table has one folder per range of offsets, and only the folders of the
-    batch's own ranges are read for the comparison, and of these only the
-    log positions. The number of topics does not matter.
+    Beside the rows, the table keeps which positions it holds, as intervals of
+    offsets; a log read without gaps is one interval per topic-partition. So a
+    batch reads a few intervals, however long the history is. Each merge
+    writes a folder of its own. If one fails before its intervals are
+    published, the next finds its rows in that folder and adds the others.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(POSITION)).withColumn(OFFSET_RANGE, F.floor(F.col("offset") / OFFSETS_PER_FOLDER))
-    if table_exists(spark, table):
-        # One number per range, whatever the number of messages and topics.
-        ranges = [row[0] for row in fresh.select(OFFSET_RANGE).distinct().collect()]
-        if not ranges:
-            return
-        stored = spark.read.schema(POSITION_SCHEMA).parquet(table).where(F.col(OFFSET_RANGE).isin(ranges))
-        fresh = fresh.join(stored.select(*POSITION), list(POSITION), "left_anti")
-    fresh.sortWithinPartitions(OFFSET_RANGE, *POSITION).write.mode("append").partitionBy(OFFSET_RANGE).parquet(table)
+    stored = f"{table}/_intervals"
+    number = max(committed_versions(spark, stored), default=-1) + 1
+    intervals = read_newest(spark, stored, INTERVALS)
+    folder = f"{table}/merge={number}"
+    fresh = without_positions(batch.dropDuplicates(list(POSITION)), intervals)
+    if table_exists(spark, folder):
+        begun = run_dir(spark, "begun-merge")
+        spark.read.parquet(folder).select(*POSITION).write.parquet(begun)
+        fresh = fresh.join(spark.read.parquet(begun), list(POSITION), "left_anti")
+    fresh.sortWithinPartitions(*POSITION).write.mode("append").parquet(folder)
+    added = offset_runs(spark.read.schema(batch.schema).parquet(folder))
+    merged = joined_intervals(intervals.union(added)).coalesce(1)
+    VersionWriter(spark, stored).publish(merged.write.parquet, number)
 
 
 def position_rows(messages: DataFrame) -> DataFrame:
@@ -91,6 +122,13 @@ def start_position_merge(messages: DataFrame, table: str, checkpoint: str,
     return start(position_rows(messages).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+def start_legacy_archive_jdbc(messages: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,
+                              map_fields: bool = True, trigger: dict | None = None, nan_to_null: bool = False) -> StreamingQuery:
+    """Append ``topic1`` raw assets in the legacy schema to a SQL table of their own, at least once."""
+    legacy = decode_legacy(messages.where(F.col("topic") == "topic1"), map_fields)
+    return jdbc_append_stream(legacy, url, table, checkpoint, properties, trigger, nan_to_null)
+
+
 def start_legacy_archive(messages: DataFrame, table: str, checkpoint: str, map_fields: bool = True,
                          trigger: dict | None = None) -> StreamingQuery:
     """Append ``topic1`` raw assets in the legacy schema to their own table."""

@@ -17,6 +17,9 @@ Output modes:
   watermark are dropped and closed windows are evicted, bounding state.
 * ``append`` emits each window once, after the watermark passes its end.
 
+Update and append modes leave out ticks dated well ahead of the log, out of
+range or in seconds; ``impossible_event_times`` lists them.
+
 One query has one watermark for all topics, so in update and append modes
 a fast topic can make a slow topic's ticks late.
 """
@@ -29,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickline.functions.time import duration_ms, event_time, floor_to
 from tickline.operators.decode import decode_ticks
-from tickline.operators.stats import WINDOW_NAMES, window_measures
+from tickline.operators.restore import time_fault
+from tickline.operators.stats import WINDOW_NAMES, window_bounds, window_measures
 from tickline.schemas import LIVE_TICK
 from tickline.session import run_dir
 from tickline.sources.log import topic_source
@@ -47,10 +51,17 @@ WINDOW = "2 minutes"
 WATERMARK = "2 minutes"
 
 
-def live_ticks(messages: DataFrame) -> DataFrame:
-    """``topic, timestamp, priceUsd, volumeUsd24Hr`` of every message with an event time."""
-    ticks = decode_ticks(messages, LIVE_TICK, keep=("topic",))
-    return ticks.where(F.col("timestamp").isNotNull())
+def live_ticks(messages: DataFrame, possible_only: bool = False) -> DataFrame:
+    """``topic, timestamp, priceUsd, volumeUsd24Hr`` of every message with an event time.
+
+    With ``possible_only`` ticks whose time cannot be right are left out: one
+    dated far ahead would move the watermark past all ticks that are on time.
+    """
+    logged = messages.select("topic", "value", F.unix_millis("timestamp").alias("_log_ms"))
+    ticks = decode_ticks(logged, LIVE_TICK, keep=("topic", "_log_ms")).where(F.col("timestamp").isNotNull())
+    if possible_only:
+        ticks = ticks.where(time_fault(F.col("timestamp"), F.col("_log_ms")).isNull())
+    return ticks.drop("_log_ms")
 
 
 def watermark(stream: DataFrame, delay=WATERMARK, column: str = "event_time") -> DataFrame:
@@ -61,9 +72,14 @@ def watermark(stream: DataFrame, delay=WATERMARK, column: str = "event_time") ->
     return stream.withWatermark(column, delay)
 
 
-def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark_delay=WATERMARK) -> DataFrame:
-    """Window measures per topic and window, with event time in epoch milliseconds."""
-    timed = live_ticks(messages).withColumn("event_time", event_time(F.col("timestamp")))
+def window_stats_stream(messages: DataFrame, duration=WINDOW, watermark_delay=WATERMARK, possible_only: bool = False) -> DataFrame:
+    """Window measures per topic and window, with event time in epoch milliseconds.
+
+    Ticks whose window begins or ends outside the range of a timestamp are dropped.
+    """
+    start, end = window_bounds(F.col("timestamp"), duration_ms(duration))
+    ticks = live_ticks(messages, possible_only).where(event_time(start).isNotNull() & event_time(end).isNotNull())
+    timed = ticks.withColumn("event_time", event_time(F.col("timestamp")))
     grouped = watermark(timed, watermark_delay).groupBy("topic", F.window("event_time", duration))
     stats = grouped.agg(*window_measures())
     return stats.select(
@@ -85,21 +101,22 @@ def window_stats_stream_epoch_seconds(messages: DataFrame, duration=WINDOW,
     timed = live_ticks(messages).withColumn("event_time", event_time(ts, "s"))
     grouped = watermark(timed, watermark_delay).groupBy("topic", floor_to(ts, size).alias("window_start"))
     stats = grouped.agg(*window_measures())
-    return stats.select("topic", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
+    return stats.select("topic", "window_start", F.try_add("window_start", F.lit(size)).alias("window_end"),
                         *WINDOW_NAMES)
 
 
 def start_console(messages: DataFrame, mode: str = "complete", checkpoint: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
     """Print every trigger's result, untruncated, until the query is stopped."""
-    return console_sink(window_stats_stream(messages), mode, checkpoint, trigger)
+    return console_sink(window_stats_stream(messages, possible_only=mode != "complete"), mode, checkpoint, trigger)
 
 
 def start_table(messages: DataFrame, folder: str, mode: str = "complete", trigger: dict | None = None,
                 epoch_seconds: bool = False, checkpoint: str | None = None) -> StreamingQuery:
     """Keep the statistics in Parquet under ``folder``, checkpointed in
     ``checkpoint`` (``folder/checkpoint`` when not given)."""
-    frame = window_stats_stream_epoch_seconds(messages) if epoch_seconds else window_stats_stream(messages)
+    frame = (window_stats_stream_epoch_seconds(messages) if epoch_seconds
+             else window_stats_stream(messages, possible_only=mode != "complete"))
     checkpoint = checkpoint or f"{folder}/checkpoint"
     if mode == "complete":
         return snapshot_sink(frame, f"{folder}/table", checkpoint, trigger)
