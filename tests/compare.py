@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 REL = 1e-9
 
@@ -55,4 +54,3 @@ def rows_equal(actual, expected, key_len: int | None = None) -> None:
         else:
             missing.append(r)
     assert not missing, f"{len(missing)} unexpected rows, e.g. {missing[:3]}"
-    assert Counter(len(v) for v in groups.values()).get(0, 0) >= 0

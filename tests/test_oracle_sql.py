@@ -23,12 +23,14 @@ CASES = [
     (history.tick_gaps, history.TICK_GAPS_SQL),
     (history.asset_daily_change, history.ASSET_DAILY_CHANGE_SQL),
     (history.market_share_by_day, history.MARKET_SHARE_BY_DAY_SQL),
+    (history.clean_history, history.CLEAN_HISTORY_SQL),
     (responses.rejected_asset_responses, responses.REJECTED_ASSET_RESPONSES_SQL),
     (responses.rejection_summary, responses.REJECTION_SUMMARY_SQL),
     (responses.response_ticks, responses.RESPONSE_TICKS_SQL),
     (ingest.live_rejection_counts, responses.LIVE_REJECTION_COUNTS_SQL),
     (responses.response_latency, responses.RESPONSE_LATENCY_SQL),
     (spot.spot_quotes, spot.SPOT_QUOTES_SQL),
+    (spot.spot_price_check, spot.SPOT_PRICE_CHECK_SQL),
     (responses.end_to_end_window_stats, responses.END_TO_END_WINDOW_STATS_SQL),
     (responses.response_trailing_report, responses.RESPONSE_TRAILING_REPORT_SQL),
     (lists.rejected_list_responses, lists.REJECTED_LIST_RESPONSES_SQL),

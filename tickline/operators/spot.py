@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.json import NUMBER_TYPE, accepting_duplicate_keys, json_text, number_or_decimal_text, parse_single_json
+from tickline.functions.json import (
+    NUMBER_TYPE,
+    accepting_duplicate_keys,
+    is_number_or_decimal_text,
+    json_text,
+    number_or_decimal_text,
+    parse_single_json,
+    variant_type,
+)
 from tickline.operators.evaluate import with_columns_once
 
 # The fixed payload that stands in for a missing or empty spot price.
@@ -58,13 +66,14 @@ def spot_json_lines(responses: DataFrame) -> DataFrame:
     return parsed.where(F.col("_v").isNotNull()).select("request_id", "line_no", F.to_json("_v").alias("json"))
 
 
-def spot_quotes(responses: DataFrame) -> DataFrame:
+def spot_quotes(responses: DataFrame, dollars_only: bool = False) -> DataFrame:
     """Typed spot prices: one row per parsed line whose value is an object
     with a ``data`` object, giving ``base``, ``currency`` and ``amount``
     (the double of a decimal-number text or JSON number), with the capture time.
 
     A body of one JSON object is its own single line, so single bodies and
-    JSON-lines bodies are read the same way.
+    JSON-lines bodies are read the same way. With ``dollars_only``, only
+    prices in US dollars with a text as base and a valid amount are given.
     """
     ok = accepting_duplicate_keys(responses).where((F.col("status") == 200) & F.col("body").isNotNull())
     lines = ok.select("request_id", "fetched_at",
@@ -73,6 +82,9 @@ def spot_quotes(responses: DataFrame) -> DataFrame:
     parsed = with_columns_once(lines, {"_d": F.try_variant_get(parse_single_json(F.col("line")), "$.data",
                                                                "map<string,variant>")})
     d = F.col("_d")
+    if dollars_only:
+        texts = (variant_type(d["base"]) == "STRING") & (variant_type(d["currency"]) == "STRING")
+        parsed = parsed.where(texts & (json_text(d["currency"]) == "USD") & is_number_or_decimal_text(d["amount"]))
     return parsed.where(d.isNotNull()).select(
         "request_id", "line_no", "fetched_at",
         json_text(d["base"]).alias("base"),

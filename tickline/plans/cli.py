@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from tickline.operators import decode, quality, stats
+from tickline.operators import clean, decode, quality, stats
 from tickline.plans.lists import run_split_feed
 from tickline.plans.responses import run_ingest
 from tickline.schemas import ARCHIVE_TICK, ASSET_RESPONSES, FEED_LOG, LIST_RESPONSES
@@ -115,6 +115,8 @@ def cmd_trailing_report(args):
     if args.jdbc_url:
         ticks = jdbc_scan(spark, args.jdbc_url, args.source, _jdbc_props(args), partition_column="timestamp",
                           lower_bound=as_of - args.lookback_ms, upper_bound=as_of, num_partitions=args.partitions)
+    elif args.by_day:
+        ticks = clean.clean_time_range(clean.read_clean_history(spark, args.source), as_of - args.lookback_ms, as_of)
     else:
         ticks = spark.read.schema(ARCHIVE_TICK).parquet(args.source)
     report = stats.trailing_report(ticks, as_of, args.lookback_ms)
@@ -124,6 +126,11 @@ def cmd_trailing_report(args):
         replace_table(report, args.target)
 
 
+def cmd_clean_history(args):
+    spark = _session("clean-history")
+    clean.write_clean_history(spark.read.schema(ARCHIVE_TICK).parquet(args.source), args.target, args.files_per_day)
+
+
 def cmd_dedup_archive(args):
     spark = _session("dedup-archive")
     ticks = spark.read.schema(ARCHIVE_TICK).parquet(args.source)
@@ -189,11 +196,18 @@ def main(argv=None) -> None:
     p.add_argument("--as-of", type=int, help="run time in epoch ms; default now")
     p.add_argument("--lookback-ms", type=int, default=900_000)
     p.add_argument("--partitions", type=int, default=1, help="parallel JDBC reads over the report's range")
+    p.add_argument("--by-day", action="store_true", help="the source is a clean history; only the days in range are read")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-properties")
     p.add_argument("--nan-to-null", action="store_true", help="store NaN as null in databases without NaN")
     p.set_defaults(fn=cmd_trailing_report)
 
+    p = sub.add_parser("clean-history")
+    p.add_argument("--source", required=True, help="the history table; it is only read")
+    p.add_argument("--target", required=True, help="folder of the clean history, laid out by UTC day; a new run replaces the last result")
+    p.add_argument("--files-per-day", type=int, default=clean.FILES_PER_DAY)
+    p.set_defaults(fn=cmd_clean_history)
+
     p = sub.add_parser("dedup-archive")
     p.add_argument("--source", required=True, help="the history table; it is only read")
     p.add_argument("--target", required=True, help="new table of distinct rows with their copies")

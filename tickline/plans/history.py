@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.time import MS_PER_DAY, utc_day_of_ms, utc_hour_of_ms
-from tickline.operators import quality, stats
-from tickline.schemas import ARCHIVE_TICK
+from tickline.operators import clean, quality, stats
+from tickline.schemas import ARCHIVE_COLUMNS, ARCHIVE_TICK
+from tickline.session import run_dir
 from tickline.sources.tables import read_table
 
 HISTORY = "tick_archive"
@@ -109,6 +110,13 @@ def write_dedup_archive(spark: SparkSession, root: str, target: str) -> None:
     dedup_archive(spark, root).write.mode("errorifexists").parquet(target)
 
 
+def clean_history(spark: SparkSession, root: str) -> DataFrame:
+    """The clean tick history, written by UTC day into a new table and read back."""
+    folder = run_dir(spark, "clean-history")
+    clean.write_clean_history(history(spark, root), folder)
+    return clean.read_clean_history(spark, folder).select("day", *ARCHIVE_COLUMNS)
+
+
 def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-asset data-quality counts for the history."""
     return quality.quality_report(history(spark, root))
@@ -230,3 +238,12 @@ SELECT day, id, last.ts AS tick_timestamp, last.cap AS market_cap_usd,
        CASE WHEN sum(last.cap) OVER (PARTITION BY day) > 0 THEN last.cap / sum(last.cap) OVER (PARTITION BY day) * 100 END AS share_percent
 FROM l
 """
+
+# Distinct usable rows with epoch seconds corrected, and their UTC day.
+CLEAN_HISTORY_SQL = f"""
+WITH fixed AS (
+  SELECT * REPLACE (CASE WHEN timestamp BETWEEN 100000000 AND 99999999999 THEN timestamp * 1000 ELSE timestamp END AS timestamp) FROM tick_archive
+)
+SELECT DISTINCT DATE '1970-01-01' + CAST(timestamp // 86400000 AS INTEGER) AS day, {_ALL} FROM fixed
+WHERE id IS NOT NULL AND timestamp BETWEEN 100000000000 AND 253402300799999
+"""

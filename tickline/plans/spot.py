@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.operators import spot
+from tickline.operators import asof, spot
+from tickline.plans.history import history
 from tickline.schemas import SPOT_RESPONSES
 from tickline.sources.tables import read_table
 
@@ -26,6 +27,12 @@ def spot_quotes(spark: SparkSession, root: str) -> DataFrame:
     return spot.spot_quotes(read_table(spark, root, SPOT, SPOT_RESPONSES))
 
 
+def spot_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each spot price in US dollars beside the latest archived price of its symbol."""
+    quotes = spot.spot_quotes(read_table(spark, root, SPOT, SPOT_RESPONSES), dollars_only=True)
+    return asof.spot_price_check(quotes, history(spark, root))
+
+
 _DECIMAL_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
 _AMOUNT = "'$.data.amount'"
 
@@ -47,3 +54,19 @@ SELECT request_id, CAST(line_no AS INTEGER) AS line_no, make_timestamp(epoch_us(
             THEN CAST(trim(json_extract_string(line, {_AMOUNT})) AS DOUBLE) END AS amount
 FROM j
 """
+
+# Each US-dollar price with the latest usable tick of every asset with its symbol up to that moment.
+SPOT_PRICE_CHECK_SQL = f"""
+WITH quotes AS ({SPOT_QUOTES_SQL}
+  WHERE json_type(line, '$.data.base') = 'VARCHAR' AND json_type(line, '$.data.currency') = 'VARCHAR'
+), ticks AS (
+  SELECT DISTINCT id, symbol, timestamp, priceUsd FROM tick_archive
+  WHERE id IS NOT NULL AND isfinite(priceUsd) AND priceUsd > 0 AND timestamp >= 100000000000
+), found AS (
+  SELECT request_id, line_no, id, symbol, amount, max({{'at': timestamp, 'price': priceUsd}}) AS tick
+  FROM quotes JOIN ticks ON symbol = base AND timestamp <= epoch_us(fetched_at) // 1000
+  WHERE currency = 'USD' AND amount IS NOT NULL GROUP BY ALL
+)
+SELECT request_id, line_no, id, symbol, amount AS spot_price, tick.at AS tick_timestamp, tick.price AS feed_price,
+       (amount - tick.price) / tick.price * 100 AS difference_percent FROM found
+"""
