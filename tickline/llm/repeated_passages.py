@@ -174,8 +174,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                       ["node", "first", "n", "gram", "whole", "check"])
 
     runs = stored(texts.mapInArrow(summarise, "node long, first long, n long, gram long, whole long, check long"), "gram-runs")
+    # Few grams stand in more than one run, and only their runs are compared.
+    repeated = runs.groupBy("gram").agg(F.count("*").alias("all")).where("all > 1").select("gram")
+    runs = stored(runs.join(repeated, "gram"), "repeated-grams")
     kinds = runs.groupBy("gram", "whole", "check").agg(F.count("*").alias("copies"), F.min(F.struct("node", "first", "n")).alias("one"))
-    grams = kinds.groupBy("gram").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1")
+    grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"))
     kinds = stored(kinds.join(grams, "gram"), "repeated-runs")
     equal = runs.join(kinds.where("copies > 1").select("gram", "whole", "check"), ["gram", "whole", "check"], "left_semi").select("node", "first", "n")
     # One run of each kind stands for its copies where the gram has several kinds.
@@ -216,8 +219,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 spans.append([{"start": a, "end": b} for a, b in removed.tolist()])
             yield pa.record_batch([*batch.columns[:-2], pa.array(kept, pa.binary()), pa.array(spans, spans_type)], schema.names)
 
-    joined = docs.withColumn("_text", F.col(text_col)).withColumn("_node", node).join(marks.withColumnRenamed("node", "_node"), "_node", "left")
-    return joined.select(*docs.columns, "_text", "_marks").mapInArrow(cut, schema)
+    # The text is copied after the join, so that it is shuffled once.
+    joined = docs.join(marks.withColumnRenamed("node", "_node"), node == F.col("_node"), "left")
+    return joined.select(*docs.columns, F.col(text_col).alias("_text"), "_marks").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
