@@ -54,12 +54,16 @@ class PieceEncoder:
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: (self.scores.get(parts[k] + parts[k + 1], float("-inf")), -k))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, never = list(text), float("-inf")
+        scores = [self.scores.get(a + b, never) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > never:
+            k = scores.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = self.scores.get(parts[k - 1] + parts[k], never)
+            if k < len(scores):
+                scores[k] = self.scores.get(parts[k] + parts[k + 1], never)
         return parts
 
     def compatible(self, left: str, right: str) -> bool:
@@ -73,41 +77,37 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of ``text`` by backtracking."""
-        sizes: list[list[int]] = [[1] for _ in text]  # of the pieces that begin at each place, longest last
+        longest = [1] * len(text)  # size of the longest piece that begins at each place
         for end, size in self.automaton.iter(text):
-            if size > 1:
-                sizes[end + 1 - size].append(size)
+            longest[end + 1 - size] = size
         failed = 0  # bit k: no encoding goes on from place k
         row: list[str] = []
-        tries = [len(sizes[0]) - 1]
-        at = 0
+        at, size, last = 0, longest[0], ""
         while at < len(text):
-            choice = tries[-1]
-            while choice >= 0:
-                end = at + sizes[at][choice]
-                if not failed >> end & 1:
-                    piece = text[at:end]
-                    if self.compatible(row[-1] if row else "", piece):
+            while size:
+                piece = text[at:at + size]
+                if (size == 1 or piece in self.ids) and not failed >> at + size & 1:
+                    fits = self.pairs.get((last, piece))
+                    if fits or fits is None and self.compatible(last, piece):
                         break
-                choice -= 1
-            if choice >= 0:
-                tries[-1] = choice - 1
+                size -= 1
+            if size:
                 row.append(piece)
-                at = end
-                tries.append(len(sizes[at]) - 1 if at < len(text) else -1)
+                at, last = at + size, piece
+                size = longest[at] if at < len(text) else 0
             else:
                 failed |= 1 << at
-                tries.pop()
-                at -= len(row.pop())
+                size = len(row.pop())
+                at, size, last = at - size, size - 1, row[-1] if row else ""
         return row
 
     def part(self, text: str) -> tuple[int, ...]:
         """Ids of a stretch; letters outside the vocabulary become bytes."""
-        ids: list[int] = []
-        for piece in self.pieces(text):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
-        return tuple(ids)
+        pieces = self.pieces(text)
+        try:
+            return tuple(map(self.ids.__getitem__, pieces))
+        except KeyError:
+            return tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in pieces))
 
     def word(self, text: str) -> tuple[int, ...]:
         """Ids of a word; closing marks that no piece joins to it are encoded apart."""
