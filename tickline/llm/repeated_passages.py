@@ -173,7 +173,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.record_batch([pa.array(c) for c in (nodes[number[part]], inside, counts, grams, whole, check >> 32)],
                                       ["node", "first", "n", "gram", "whole", "check"])
 
-    runs = stored(texts.mapInArrow(summarise, "node long, first long, n long, gram long, whole long, check long"), "gram-runs")
+    # All runs together are nearly as large as the texts, so they are made twice rather than stored.
+    runs = texts.mapInArrow(summarise, "node long, first long, n long, gram long, whole long, check long")
     # Few grams stand in more than one run, and only their runs are compared.
     repeated = runs.groupBy("gram").agg(F.count("*").alias("all")).where("all > 1").select("gram")
     runs = stored(runs.join(repeated, "gram"), "repeated-grams")
