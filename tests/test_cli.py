@@ -10,6 +10,7 @@ import pytest
 from tickline.operators import stats
 from tickline.plans import cli, history, responses
 from tickline.sources.versions import read_newest
+from tickline.streaming.replay import replayed_stats
 
 
 def test_ingest_writes_log_and_quarantine(spark, smoke_folder):
@@ -66,6 +67,8 @@ def test_stream_commands_run_to_end(spark, smoke_folder):
     cli.main(["live-stats", "--log", folders["feed_log"], "--table", f"{out}/live", "--mode", "update",
               "--available-now"])
     assert spark.read.parquet(f"{out}/live/updates").count() > 0
+    cli.main(["replay-stats", "--log", folders["feed_log"], "--table", f"{out}/replay", "--available-now"])
+    assert replayed_stats(spark, f"{out}/replay").count() > 0
 
 
 def test_trailing_report_over_jdbc(spark, smoke_folder):

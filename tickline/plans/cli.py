@@ -21,7 +21,7 @@ from tickline.sources.jdbc import jdbc_overwrite, jdbc_scan
 from tickline.sources.log import TICK_TOPIC_PATTERN, kafka_source, tick_topics
 from tickline.sources.tables import stream_folder
 from tickline.sources.versions import replace_table
-from tickline.streaming import archive, ingest, live_stats
+from tickline.streaming import archive, ingest, live_stats, replay
 from tickline.streaming.runner import AVAILABLE_NOW
 
 
@@ -89,6 +89,11 @@ def cmd_live_stats(args):
     q.awaitTermination()
 
 
+def cmd_replay_stats(args):
+    spark = _session("replay-stats")
+    replay.start_replay(_messages(spark, args), args.table, trigger=_trigger(args)).awaitTermination()
+
+
 def cmd_archive(args):
     spark = _session("archive")
     args.checkpoint = _checkpoint(spark, args, "archive")
@@ -174,6 +179,13 @@ def main(argv=None) -> None:
     stream_opts(p)
     p.set_defaults(fn=cmd_live_stats)
 
+    p = sub.add_parser("replay-stats")
+    p.add_argument("--log", required=True, help="Parquet log whose files follow each other in log time")
+    p.add_argument("--table", required=True, help="folder of the results and side tables; a later run goes on there")
+    p.add_argument("--available-now", action="store_true", help="stop when the input is used up")
+    p.add_argument("--max-files-per-trigger", type=int)
+    p.set_defaults(fn=cmd_replay_stats, bootstrap=None)
+
     p = sub.add_parser("archive")
     p.add_argument("--log")
     p.add_argument("--bootstrap")
