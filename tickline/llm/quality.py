@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.storage import ROW_KEY, with_row_key
 from tickline.llm.words import batches_of, mixed
 from tickline.sources.tables import read_table
 
@@ -75,7 +74,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float
 
 def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    grade_col: str = "quality", good: int | None = None, max_fit_rows: int = 6000,
-                   key_col: str | None = None) -> DataFrame:
+                   carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``expected_grade`` and ``tail_probability`` (of grade ``good`` or better) of every whole text.
 
     ``good`` is the highest grade unless given. The regression is fitted on at
@@ -83,9 +82,8 @@ def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     ratings do not count. A null or empty text has no grams and gets what the
     thresholds alone say. Repeated rows are graded each. With ratings of one
     grade only, every text gets that grade and a tail probability of 1 or 0;
-    without any rating both are null. The column ``key_col`` is carried, if given.
+    without any rating both are null. The columns ``carried`` are kept.
     """
-    carried = [key_col] if key_col else []
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried)
     rated = ratings.where(F.col(grade_col).isNotNull() & F.col(id_col).isNotNull())
     rated = rated.select(F.col(id_col).alias("doc_id"), F.col(grade_col).cast("long").alias("grade"))
@@ -132,7 +130,7 @@ def quality_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
             yield pa.record_batch([batch.column(0), *batch.columns[2:], pa.array(expected), pa.array(over[:, tail_from - 1])],
                                   ["doc_id", *carried, "expected_grade", "tail_probability"])
 
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ["doc_id", *carried])
+    kinds = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in ["doc_id", *carried])
     return texts.mapInArrow(grade, f"{kinds}, expected_grade double, tail_probability double")
 
 
@@ -144,6 +142,9 @@ def document_quality(spark: SparkSession, root: str, least: float = 0.5) -> Data
 
 def without_poor(docs: DataFrame, ratings: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose chance of the highest grade is at least ``least``, with their columns; each row is judged by its own text."""
-    keyed = with_row_key(docs)
-    rejected = quality_grades(keyed, ratings, key_col=ROW_KEY).where(F.col("tail_probability") < least)
-    return keyed.join(rejected.select(ROW_KEY), ROW_KEY, "left_anti").select(*docs.columns)
+    # Other names for the columns, longer than any in docs, so that none clashes with those of the grades.
+    spare = "_" * (1 + max(map(len, docs.columns)))
+    names = {f"{spare}{k}": c for k, c in enumerate(docs.columns)}
+    carried = docs.withColumns({new: F.col(f"`{c}`") for new, c in names.items()})
+    kept = quality_grades(carried, ratings, carried=tuple(names)).where(F.coalesce("tail_probability", F.lit(1.0)) >= least)
+    return kept.select(*(F.col(new).alias(c) for new, c in names.items()))
