@@ -1,15 +1,17 @@
 """Exact search for the vectors of highest inner product, by Voronoi cells.
 
-Vectors are grouped by the nearest of some pivots. A cell's summary (its
-pivot and radius) bounds the score that any of its vectors can reach with a
+Data and queries are grouped by the nearest of some pivots. A cell's summary
+(its pivot and radius) bounds the score that any of its vectors can reach with a
 query, and the pivots themselves, being vectors of the table, bound from below
-what the query's last result must score. A query goes only to cells whose
-bound reaches that, each of which is searched in blocks on its own.
+what the query's last result must score. Neighbouring cells make up blocks of
+data and groups of queries. A block is copied only to the groups that hold a
+query whose bound it reaches, and each pair of them is searched on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.storage import stored
+from tickline.llm.words import mixed
 from tickline.sources.tables import read_table
 
-#: Vectors in a block of a cell, and queries that meet it at a time.
+#: About as many vectors are in a block, and queries in a group.
 BLOCK = 8192
+#: Least and greatest number of pivots; between them it is the square root of the number of vectors.
+PIVOTS = 128, 4096
 _EXACT = 2.0 ** 53
 
 
@@ -56,8 +61,25 @@ def best_rows(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> t
     return query[nth < k], row[nth < k]
 
 
+def in_line(points: np.ndarray) -> np.ndarray:
+    """Points in order along the direction in which they differ most, so that neighbours tend to be near."""
+    if not points.size:
+        return np.arange(len(points))
+    shifted = points - points.mean(0)
+    return np.argsort(shifted @ np.linalg.eigh(shifted.T @ shifted)[1][:, -1], kind="stable")
+
+
+def dealt(ids: np.ndarray, cell: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """Block of each row when cells of these ``sizes`` lie in a line that is cut every ``most`` rows.
+
+    Small neighbours share a block, and a large cell fills several.
+    """
+    starts = np.cumsum(sizes) - sizes
+    return (starts[cell] + (mixed(ids) % sizes[cell].astype(np.uint64)).astype(np.int64)) // most
+
+
 def nearest_by_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "vector",
-                       pivots: int = 128) -> DataFrame:
+                       pivots: int | None = None, most: int = BLOCK) -> DataFrame:
     """The ``k`` rows of highest inner product for every row where ``is_query`` holds.
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
@@ -66,7 +88,9 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     or a null component takes no part. A shorter vector counts as filled up
     with zeros. Rows that carry the query's id are never its results; a row
     repeated with its id counts once. ``pivots`` vectors, chosen by a hash, are
-    the cells' centres; they decide the speed, not the result.
+    the cells' centres; they decide the speed, not the result. Unless given,
+    their number grows with the data within the bounds PIVOTS. ``most`` is the
+    size of blocks and groups.
     """
     numbers = F.col(vector_col).cast("array<long>")
     whole = F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(numbers, lambda x: x.isNull())
@@ -75,11 +99,13 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     order = Window.partitionBy("vector").orderBy("vec_id")
     data = stored(rows.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= k + 1).select("vec_id", "vector"), "vectors")
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector")
-    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()
-    width = data.agg(F.max(F.size("vector"))).first()[0]
+    width, size = data.agg(F.max(F.size("vector")), F.count("*")).first()
+    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots or min(max(isqrt(size), PIVOTS[0]), PIVOTS[1])).toArrow()
     if width is None:
         return queries.select("query_id", F.lit(1).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0).cast("long").alias("score")).limit(0)
     centre_ids, centres = sample.column(0).to_numpy(), as_matrix(sample.column(1), width)
+    line = in_line(centres.astype(float))
+    centre_ids, centres = centre_ids[line], centres[line]
     points = centres.astype(float)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,29 +115,40 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
             yield pa.record_batch([*batch.columns, pa.array(cell), pa.array(np.sqrt(((x - points[cell]) ** 2).sum(1)))],
                                   ["vec_id", "vector", "cell", "distance"])
 
-    celled = data.mapInArrow(assign, "vec_id long, vector array<long>, cell long, distance double")
-    summary = {row[0]: row[1:] for row in celled.groupBy("cell").agg(F.max("distance"), F.count("*")).collect()}  # one row per pivot
-    radius = np.array([summary.get(c, (0.0, 0))[0] for c in range(len(points))]) * (1 + 1e-9) + 1e-6
-    counts = np.array([summary.get(c, (0.0, 0))[1] for c in range(len(points))])
-    slices = 1 + queries.count() // BLOCK
+    kinds = "vec_id long, vector array<long>, cell long, distance double"
+    celled, homed = data.mapInArrow(assign, kinds), queries.mapInArrow(assign, kinds)
+    radius, counts, asking = np.zeros(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
+    for cell, far, n in celled.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():  # one row per pivot
+        radius[cell], counts[cell] = far * (1 + 1e-9) + 1e-6, n
+    for cell, n in homed.groupBy("cell").count().collect():  # one row per pivot
+        asking[cell] = n
+    first = (np.cumsum(counts) - counts) // most
+    spans = np.maximum(np.cumsum(counts) - 1, 0) // most - first + 1  # blocks that a cell has a part in
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = dealt(batch.column(0).to_numpy(), batch.column(2).to_numpy(), counts, most)
+            yield pa.record_batch([*batch.columns[:2], pa.array(block)], ["vec_id", "vector", "block"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 ids, x = part.column(0).to_numpy(), as_matrix(part.column(1), width)
                 known = scores_of(x, centres).astype(float)
                 reach = known + np.sqrt((x.astype(float) ** 2).sum(1))[:, None] * radius
                 known[ids[:, None] == centre_ids[None, :]] = -np.inf
                 edge = np.partition(known, -k, axis=1)[:, -k] if len(centres) > k else np.full(len(ids), -np.inf)
                 query, cell = np.nonzero((reach * (1 + 1e-9 * np.sign(reach)) + 1 >= edge[:, None]) & (counts > 0))
-                yield pa.record_batch([*(c.take(pa.array(query)) for c in part.columns), pa.array(cell)], ["query_id", "vector", "cell"])
+                nth = np.arange(spans[cell].sum()) - np.repeat(np.cumsum(spans[cell]) - spans[cell], spans[cell])
+                query, block = np.unique([np.repeat(query, spans[cell]), np.repeat(first[cell], spans[cell]) + nth], axis=1)
+                group = dealt(ids, part.column(2).to_numpy(), asking, most)[query]
+                yield pa.record_batch([*(c.take(pa.array(query)) for c in part.columns[:2]), pa.array(block), pa.array(group)],
+                                      ["query_id", "vector", "block", "group"])
 
-    blocks = F.element_at(F.array(*(F.lit(int(1 + n // BLOCK)) for n in counts)), F.col("cell").cast("int") + 1)
-    sent = queries.mapInArrow(send, "query_id long, vector array<long>, cell long")
-    sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int"))
-    held = celled.drop("distance").withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
-    held = held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    sent = homed.mapInArrow(send, "query_id long, vector array<long>, block long, group long")
+    needed = sent.select("block", F.col("group").alias("asked_by")).distinct()
+    held = celled.mapInArrow(place, "vec_id long, vector array<long>, block long").join(needed, "block")
 
     def search(asked: pa.Table, near: pa.Table) -> pa.Table:
         ids, x = near.column("vec_id").to_numpy(), as_matrix(near.column("vector"), width)
@@ -123,8 +160,7 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
             found.append(np.stack([own[at + query], ids[row], scores[query, row]]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1), strict=True)))
 
-    keys = ["cell", "block", "slice"]
-    near = sent.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
+    near = sent.groupBy("block", "group").cogroup(held.groupBy("block", "asked_by")).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
