@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,23 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Found(dict):
+    """A table that finds the value of a key at its first use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.find(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts word by word, equal to encoding each whole text at once.
 
@@ -57,44 +74,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.direct = all(self._plain(w) == self._whole([w])[0] for w in _PROBES)
+        self.end = b"" if end_id is None else packed([end_id])
+        self.parts = Found(self._part)
+        self.words = Found(self._plain if all(self._plain(w) == self._whole(w) for w in _PROBES) else self._whole)
 
-    def _whole(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _whole(self, word: str) -> bytes:
+        return packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
-        return ids
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return packed([t.id for t in self.model.tokenize(text)])
 
-    def _plain(self, word: str) -> bytes | None:
+    def _plain(self, word: str) -> bytes:
         match = _PLAIN_WORD.fullmatch(word)
-        return match and b"".join(self._part(p) for p in (match[1].lower(), match[2]) if p)
+        if match is None:
+            return self._whole(word)
+        letters, marks = match.groups()
+        ids = self.parts[letters.lower()]
+        return ids + self.parts[marks] if marks else ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text with the end id, as little-endian unsigned 32-bit integers; null counts as empty."""
-        known = self.words
+        ids_of = self.words.__getitem__
         for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            if new := set(words).difference(known):
-                if len(known) + len(new) > MAX_WORDS:
-                    known.clear()
-                    self.parts.clear()
-                    new = set(words)
-                hard = []
-                for word in new:
-                    ids = self._plain(word) if self.direct else None
-                    if ids is None:
-                        hard.append(word)
-                    else:
-                        known[word] = ids
-                known.update(zip(hard, self._whole(hard), strict=True))
-            yield b"".join(map(known.__getitem__, words)) + self.end
+            if len(self.words) > MAX_WORDS:
+                self.words.clear()
+                self.parts.clear()
+            yield b"".join(map(ids_of, (text or "").replace("\n", " ").split(" "))) + self.end
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
