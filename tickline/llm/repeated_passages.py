@@ -28,8 +28,8 @@ from tickline.llm.storage import stored
 from tickline.llm.words import mixed
 from tickline.sources.tables import read_table
 
-#: Bytes hashed at a time; a place in them has PLACE_BITS bits.
-PLACE_BITS = 20
+#: Bytes hashed at a time, which bounds the memory of a task; a place in them has PLACE_BITS bits.
+PLACE_BITS = 18
 STRETCH = 1 << PLACE_BITS
 _PLACE = np.uint64(STRETCH - 1)
 _BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
