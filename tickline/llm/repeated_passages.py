@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from tickline.llm.storage import stored
-from tickline.llm.words import mixed
+from tickline.llm.words import mixed, small_batches
 from tickline.sources.tables import read_table
 
 #: Bytes hashed at a time, which bounds the memory of a task; a place in them has PLACE_BITS bits.
@@ -164,7 +164,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = [PrefixHashes(base) for base in _BASES]
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes = batch.column(0).to_numpy()
             for data, number, start, sizes in stretches(batch.column(1).to_pylist(), length):
                 part, first, counts, *found = gram_runs(data, sizes, *hashes, length)
@@ -187,7 +187,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = [PrefixHashes(base) for base in _BASES]
-        for batch in batches:
+        for batch in small_batches(batches):
             for node, text, part in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
                 wanted = np.sort(np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in part]))
@@ -207,7 +207,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, spans = [], []
             for text, found in zip(batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1), strict=True):
                 content = (text or "").encode("utf-8", "surrogatepass")
